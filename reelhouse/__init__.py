@@ -16,4 +16,8 @@ confined to ``reelhouse.sources`` and ``reelhouse.jobs`` and run on
 executors.
 """
 
+from reelhouse.session import ship_code
+
+ship_code()
+
 __all__ = ["api"]

@@ -8,7 +8,7 @@ handling ever runs in Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Deepest object nesting that flattening unrolls. Deeper documents raise an
@@ -72,41 +72,64 @@ def scalar_text(v) -> Column:
     return F.coalesce(F.try_variant_get(_col(v), "$", "string"), F.lit(""))
 
 
-def flatten_entries(v, max_depth: int = DEFAULT_MAX_DEPTH) -> Column:
-    """Every scalar leaf reached through objects only, as
-    array<struct<key string, value string>>.
+ENTRIES = "array<struct<key:string,value:string>>"
+_NODES = "array<struct<key:string,value:variant>>"
 
-    Keys are the member names on the way joined by '.'. Arrays and all they
-    hold give nothing, as does an empty object. When two leaves give the same
-    dotted key (a member name that itself contains '.'), the later entry
-    wins. A non-object gives an empty array.
+
+def _flatten_sql(source: str, max_depth: int) -> str:
+    """SQL text of ``flatten_entries`` over the VARIANT column ``source``.
+
+    Written as one SQL expression so it is parsed in a single call; built
+    from PySpark lambdas it costs thousands of round trips to the JVM.
+    """
+    obj = "try_variant_get({}, '$', 'map<string,variant>')"
+    arr = "try_variant_get({}, '$', 'array<variant>')"
+    no_nodes = f"cast(array() as {_NODES})"
+    no_leaves = f"cast(array() as {ENTRIES})"
+    start = (f"named_struct('nodes', coalesce(transform(map_entries({obj.format(source)}), "
+             f"e -> named_struct('key', e.key, 'value', e.value)), {no_nodes}), "
+             f"'leaves', {no_leaves})")
+    children = (f"coalesce(flatten(transform(filter(acc.nodes, n -> {obj.format('n.value')} is not null), "
+                f"n -> transform(map_entries({obj.format('n.value')}), "
+                f"c -> named_struct('key', concat(n.key, '.', c.key), 'value', c.value)))), {no_nodes})")
+    leaves = (f"transform(filter(acc.nodes, n -> {obj.format('n.value')} is null "
+              f"and {arr.format('n.value')} is null), "
+              f"n -> named_struct('key', n.key, 'value', "
+              f"coalesce(try_variant_get(n.value, '$', 'string'), '')))")
+    step = f"(acc, lvl) -> named_struct('nodes', {children}, 'leaves', concat(acc.leaves, {leaves}))"
+    finish = (f"acc -> CASE WHEN size(acc.nodes) > 0 THEN cast(raise_error("
+              f"'document nests objects deeper than {max_depth} levels') as {ENTRIES}) "
+              f"ELSE acc.leaves END")
+    flat = f"aggregate(sequence(0, {max_depth}), {start}, {step}, {finish})"
+    # Keep the last entry of each key, in the order of last occurrence.
+    return (f"aggregate({flat}, {no_leaves}, "
+            f"(acc, e) -> concat(filter(acc, a -> a.key != e.key), array(e)))")
+
+
+def flatten_entries(source: str, max_depth: int = DEFAULT_MAX_DEPTH) -> Column:
+    """Every scalar leaf of the JSON object in column ``source`` reached
+    through objects only, as array<struct<key, value>>.
+
+    Keys are the member names on the way joined by '.'; values are
+    ``scalar_text``. Arrays and all they hold give nothing, as does an empty
+    object; a non-object gives an empty array. When two leaves give the
+    same dotted key (a member name that itself contains '.'), the later
+    entry wins.
+
+    The object is walked breadth first by a fold over ``max_depth`` levels
+    whose accumulator carries the current level's nodes, so each level is
+    computed once; a document nesting objects deeper than ``max_depth``
+    fails the query rather than losing leaves.
     """
+    return F.expr(_flatten_sql(f"`{source}`", max_depth))
 
-    def level(obj: Column, prefix: Column | None, depth: int) -> Column:
-        def entry(e):
-            key = e["key"] if prefix is None else F.concat(prefix, F.lit("."), e["key"])
-            child = as_object(e["value"])
-            if depth >= max_depth:
-                nested = F.when(F.size(child) > 0, F.raise_error(F.lit(
-                    f"document nests objects deeper than {max_depth} levels")))
-                nested = nested.cast("array<struct<key:string,value:string>>")
-            else:
-                nested = level(child, key, depth + 1)
-            leaf = F.array(F.struct(key.alias("key"), scalar_text(e["value"]).alias("value")))
-            return (F.when(child.isNotNull(), nested)
-                     .when(as_array(e["value"]).isNotNull(),
-                           F.array().cast("array<struct<key:string,value:string>>"))
-                     .otherwise(leaf))
-
-        return F.flatten(F.transform(F.map_entries(obj), entry))
-
-    flat = F.coalesce(level(as_object(v), None, 1),
-                      F.array().cast("array<struct<key:string,value:string>>"))
-    # Keep the last entry of each key.
-    return F.filter(flat, lambda e, i: ~F.exists(F.slice(flat, i + 2, F.size(flat) + 1),
-                                                  lambda o: o["key"] == e["key"]))
-
-
-def flatten_map(v, max_depth: int = DEFAULT_MAX_DEPTH) -> Column:
+
+def flatten_map(source: str, max_depth: int = DEFAULT_MAX_DEPTH) -> Column:
     """``flatten_entries`` as map<string, string>."""
-    return F.map_from_entries(flatten_entries(v, max_depth))
+    return F.map_from_entries(flatten_entries(source, max_depth))
+
+
+def with_flattened(df: DataFrame, source: str, out: str,
+                   max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+    """``df`` with column ``out`` = ``flatten_entries`` of column ``source``."""
+    return df.withColumn(out, flatten_entries(source, max_depth))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import cloudpickle
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ SESSION_SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Side effects (probing, encoding, moving files) must not run twice at once.
     "spark.speculation": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 # Largest side table (libraries, policies, rules) that is broadcast or read
@@ -28,6 +31,16 @@ SESSION_SETTINGS = {
 SMALL_TABLE_ROWS = 10_000
 
 
+def ship_code() -> None:
+    """Serialise this package's functions by value into Python tasks.
+
+    Pandas UDFs defined here then run on executors that do not have the
+    package installed; with it installed this changes nothing.
+    """
+    import reelhouse
+    cloudpickle.register_pickle_by_value(reelhouse)
+
+
 def build_session(master: str | None = None, app_name: str = "reelhouse",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the package's settings applied."""
@@ -77,11 +90,21 @@ def bounded_rows(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> list:
     return rows
 
 
-def small_side(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it holds at most ``max_rows`` rows, else leave it
-    to a shuffle join. The count is an action on a configuration table."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+# Largest estimated size of a side that is broadcast on request.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes and column
+    statistics); no job runs."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def small_side(df: DataFrame, max_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Broadcast ``df`` when its estimated size is at most ``max_bytes``,
+    else leave it to a shuffle join (AQE may still broadcast it at run time
+    once real sizes are known)."""
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
 def lit_array(values) -> Column:
