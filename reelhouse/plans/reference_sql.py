@@ -1,0 +1,246 @@
+"""Reference SQL for the queries whose result plain SQL can state.
+
+Each constant is an independent formulation over the raw tables
+(``file_listing``, ``libraries``, ``job_results``), written for DuckDB, used
+to test the Spark implementations. They favour clarity over speed: they
+compare rows pairwise where the Spark plans use keyed joins.
+"""
+
+# Current files: latest scan, one row per path, library resolved by root.
+_SCAN_FILES_CTE = r"""
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY path ORDER BY mtime DESC NULLS LAST,
+           size_bytes DESC NULLS LAST, library_id ASC NULLS LAST, scanned_at DESC NULLS LAST) AS rn
+    FROM file_listing
+    WHERE entry_type <> 'dir' AND scan_id = (SELECT max(scan_id) FROM file_listing)
+  ) WHERE rn = 1
+),
+roots AS (
+  SELECT library_id AS root_library,
+         rtrim(regexp_replace(root, '/+', '/', 'g'), '/') || '/' AS prefix
+  FROM libraries
+),
+resolved AS (
+  SELECT l.path, l.size_bytes, l.mtime,
+         coalesce(l.library_id, (
+           SELECT r.root_library FROM roots r
+           WHERE starts_with(regexp_replace(l.path, '/+', '/', 'g'), r.prefix)
+           ORDER BY length(r.prefix) DESC LIMIT 1)) AS library_id
+  FROM latest l
+),
+parts AS (
+  SELECT *, regexp_extract(path, '(?s)^(.*/)', 1) AS folder FROM resolved
+),
+named AS (
+  SELECT *, substr(path, length(folder) + 1) AS file_name FROM parts
+),
+scan_files AS (
+  SELECT path, library_id, size_bytes, mtime, folder, file_name,
+         CASE WHEN contains(file_name, '.')
+              THEN left(file_name, length(file_name) - length(regexp_extract(file_name, '\.([^.]*)$', 1)) - 1)
+              ELSE file_name END AS stem,
+         CASE WHEN contains(file_name, '.') THEN regexp_extract(file_name, '\.([^.]*)$', 1)
+              ELSE '' END AS ext
+  FROM named
+)
+"""
+
+SCAN_FILES = "WITH " + _SCAN_FILES_CTE + "SELECT * FROM scan_files"
+
+SPLIT_PATH = r"""
+WITH p AS (SELECT DISTINCT path FROM file_listing WHERE entry_type <> 'dir'),
+f AS (SELECT path, regexp_extract(path, '(?s)^(.*/)', 1) AS folder FROM p),
+n AS (SELECT *, substr(path, length(folder) + 1) AS file_name FROM f)
+SELECT path, folder, file_name,
+       CASE WHEN contains(file_name, '.')
+            THEN left(file_name, length(file_name) - length(regexp_extract(file_name, '\.([^.]*)$', 1)) - 1)
+            ELSE file_name END AS stem,
+       CASE WHEN contains(file_name, '.') THEN regexp_extract(file_name, '\.([^.]*)$', 1) ELSE '' END AS ext
+FROM n
+"""
+
+FILTER_HIDDEN = "WITH " + _SCAN_FILES_CTE + """
+SELECT path, file_name FROM scan_files WHERE NOT starts_with(file_name, '.')
+"""
+
+SKIP_PROCESSED = "WITH " + _SCAN_FILES_CTE + """
+SELECT f.path, f.folder, f.stem FROM scan_files f
+WHERE NOT EXISTS (
+  SELECT 1 FROM scan_files m
+  WHERE m.folder = f.folder AND starts_with(m.file_name, '.' || f.stem || '.'))
+"""
+
+STORAGE_BY_SCAN = r"""
+WITH v AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY scan_id, path ORDER BY mtime DESC NULLS LAST,
+           size_bytes DESC NULLS LAST, library_id ASC NULLS LAST, scanned_at DESC NULLS LAST) AS rn
+    FROM file_listing WHERE entry_type <> 'dir'
+  ) WHERE rn = 1
+),
+roots AS (
+  SELECT library_id AS root_library,
+         rtrim(regexp_replace(root, '/+', '/', 'g'), '/') || '/' AS prefix
+  FROM libraries
+),
+r AS (
+  SELECT v.scan_id, v.path, v.size_bytes,
+         coalesce(v.library_id, (
+           SELECT x.root_library FROM roots x
+           WHERE starts_with(regexp_replace(v.path, '/+', '/', 'g'), x.prefix)
+           ORDER BY length(x.prefix) DESC LIMIT 1)) AS library_id
+  FROM v
+)
+SELECT scan_id, library_id, count(*) AS n_files, sum(size_bytes) AS total_bytes,
+       count(*) FILTER (WHERE size_bytes = 0) AS empty_files
+FROM r GROUP BY scan_id, library_id
+"""
+
+LISTING_QUALITY = r"""
+WITH d AS (
+  SELECT scan_id, scanned_at, library_id, path, entry_type, size_bytes, mtime, count(*) AS copies
+  FROM file_listing GROUP BY ALL
+),
+p AS (
+  SELECT scan_id, path, sum(copies) AS n, count(*) AS variants,
+         sum(CASE WHEN library_id IS NULL THEN copies ELSE 0 END) AS no_lib
+  FROM d GROUP BY scan_id, path
+)
+SELECT scan_id, sum(n)::BIGINT AS n_rows, count(*) AS n_paths,
+       (sum(n) - sum(variants))::BIGINT AS n_repeats,
+       count(*) FILTER (WHERE variants >= 2) AS n_conflicts,
+       sum(no_lib)::BIGINT AS n_no_library
+FROM p GROUP BY scan_id
+"""
+
+FOLDER_TREE_SIZES = "WITH " + _SCAN_FILES_CTE + r""",
+anc AS (
+  SELECT substr(folder, 1, i) AS folder, size_bytes
+  FROM scan_files, range(1, length(folder) + 1) t(i)
+  WHERE substr(folder, i, 1) = '/'
+)
+SELECT folder, (length(folder) - length(replace(folder, '/', '')) - 1)::INT AS depth,
+       count(*) AS n_files, sum(size_bytes) AS total_bytes
+FROM anc GROUP BY folder
+"""
+
+DEDUP_RESULTS = "SELECT DISTINCT * FROM job_results"
+
+# Highest attempt of every (run, file, stage, track type).
+_KEPT_CTE = r"""
+d AS (SELECT DISTINCT * FROM job_results),
+k AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, path, stage, codec_type
+                                 ORDER BY attempt DESC, result_id DESC) AS rn
+    FROM d) WHERE rn = 1
+),
+kf AS (
+  SELECT *, CASE stage WHEN 'transcode' THEN 0 WHEN 'mux' THEN 1 WHEN 'publish' THEN 2 ELSE 3 END AS sr,
+         (status IS NULL OR status = 'error') AS failing
+  FROM k
+),
+fs AS (
+  SELECT run_id, path,
+         bool_or(stage = 'publish' AND status = 'ok') AND NOT bool_or(failing) AS ok,
+         bool_or(failing) AS any_fail,
+         first(stage ORDER BY sr, codec_type NULLS LAST) FILTER (WHERE failing) AS f_stage,
+         first(CASE WHEN status IS NULL THEN 'lost' ELSE error END
+               ORDER BY sr, codec_type NULLS LAST) FILTER (WHERE failing) AS f_error,
+         count(*)::INT AS n_steps,
+         min(started_at) AS s, max(ended_at) AS e
+  FROM kf GROUP BY run_id, path
+),
+file_status AS (
+  SELECT run_id, path, ok,
+         CASE WHEN ok THEN NULL WHEN any_fail THEN f_stage END AS failed_stage,
+         CASE WHEN ok THEN NULL WHEN any_fail THEN f_error ELSE 'incomplete' END AS error,
+         n_steps, s, e
+  FROM fs
+)
+"""
+
+FILE_STATUS = "WITH " + _KEPT_CTE + """
+SELECT run_id, path, ok, failed_stage, error, n_steps FROM file_status
+"""
+
+RUN_SUMMARY = "WITH " + _KEPT_CTE + """
+SELECT run_id, count(*) FILTER (WHERE ok) AS completed, count(*) FILTER (WHERE NOT ok) AS errored,
+       count(*) AS total,
+       round(100.0 * count(*) FILTER (WHERE ok) / count(*), 3) AS pct_completed,
+       round(100.0 * count(*) FILTER (WHERE NOT ok) / count(*), 3) AS pct_errored,
+       (epoch_us(max(e)) - epoch_us(min(s))) / 1000000.0 AS elapsed_s
+FROM file_status GROUP BY run_id
+"""
+
+ERROR_BREAKDOWN = "WITH " + _KEPT_CTE + r"""
+SELECT run_id, failed_stage,
+       regexp_replace(regexp_extract(error, '^[^\r\n]*'), '^\s+|\s+$', '', 'g') AS error_line,
+       count(*) AS n_files
+FROM file_status WHERE NOT ok GROUP BY ALL
+"""
+
+FILE_RUN_HISTORY = "WITH " + _KEPT_CTE + """
+SELECT path, count(*) AS n_runs, count(*) FILTER (WHERE NOT ok) AS n_failed,
+       min(run_id) AS first_run, max(run_id) AS last_run,
+       arg_max(ok, run_id) AS last_ok, bool_or(ok) AS ever_ok
+FROM file_status GROUP BY path
+"""
+
+RETRY_RECOVERY = "WITH " + _KEPT_CTE + """,
+flagged AS (
+  SELECT a.run_id, a.path, a.ok FROM file_status a
+  WHERE EXISTS (SELECT 1 FROM file_status b WHERE b.path = a.path AND b.run_id < a.run_id AND NOT b.ok)
+)
+SELECT run_id, count(*) AS n_retried, count(*) FILTER (WHERE ok) AS n_recovered,
+       count(*) FILTER (WHERE ok) / count(*) AS recovered_share
+FROM flagged GROUP BY run_id
+"""
+
+RESUME_AFTER_STOP = "WITH " + _KEPT_CTE + """,
+last AS (SELECT path, max(run_id) AS run_id FROM d GROUP BY path),
+lk AS (SELECT kf.* FROM kf JOIN last USING (path, run_id))
+SELECT path, run_id AS last_run_id,
+       first(stage ORDER BY sr, codec_type NULLS LAST) FILTER (WHERE failing) AS stop_stage,
+       first(status ORDER BY sr, codec_type NULLS LAST) FILTER (WHERE failing) AS stop_status,
+       first(error ORDER BY sr, codec_type NULLS LAST) FILTER (WHERE failing) AS error
+FROM lk GROUP BY path, run_id
+HAVING NOT bool_or(stage = 'publish' AND status = 'ok')
+"""
+
+WORKER_FAILURE_RATES = """
+WITH d AS (SELECT DISTINCT * FROM job_results)
+SELECT worker, count(*) AS n_reports, count(*) FILTER (WHERE status = 'error') AS n_error,
+       count(*) FILTER (WHERE status IS NULL) AS n_lost,
+       (count(*) FILTER (WHERE status = 'error') + count(*) FILTER (WHERE status IS NULL)) / count(*)
+         AS fail_rate
+FROM d GROUP BY worker
+"""
+
+GPU_BUSY_TIME = """
+WITH d AS (SELECT DISTINCT * FROM job_results)
+SELECT run_id, worker, gpu_id, count(*) AS n_steps,
+       sum(epoch_us(ended_at) - epoch_us(started_at)) / 1000000.0 AS busy_s,
+       min(started_at) AS first_start, max(ended_at) AS last_end
+FROM d WHERE gpu_id IS NOT NULL AND started_at IS NOT NULL AND ended_at IS NOT NULL
+GROUP BY run_id, worker, gpu_id
+"""
+
+STAGE_DURATIONS = """
+WITH d AS (SELECT DISTINCT * FROM job_results),
+s AS (
+  SELECT stage, codec_type, (epoch_us(ended_at) - epoch_us(started_at)) / 1000000.0 AS dur
+  FROM d WHERE status = 'ok' AND ended_at IS NOT NULL
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY stage, codec_type ORDER BY dur) AS rn,
+         count(*) OVER (PARTITION BY stage, codec_type) AS n
+  FROM s
+)
+SELECT stage, codec_type, count(*) AS n, avg(dur) AS mean_s,
+       min(dur) FILTER (WHERE rn * 100 >= n * 50) AS p50_s,
+       min(dur) FILTER (WHERE rn * 100 >= n * 90) AS p90_s,
+       max(dur) AS max_s
+FROM r GROUP BY stage, codec_type
+"""

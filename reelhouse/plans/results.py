@@ -71,8 +71,8 @@ def file_status(results: DataFrame) -> DataFrame:
     return agg.select(
         "run_id", "path", ok.alias("ok"),
         F.when(~ok & has_fail, F.col("_f.stage")).alias("failed_stage"),
-        F.when(ok, None).when(has_fail, F.coalesce(F.col("_f.error"), F.when(
-            F.col("_f.status").isNull(), F.lit("lost")))).otherwise(F.lit("incomplete")).alias("error"),
+        F.when(ok, None).when(has_fail, F.when(F.col("_f.status").isNull(), F.lit("lost"))
+                              .otherwise(F.col("_f.error"))).otherwise(F.lit("incomplete")).alias("error"),
         "n_steps", "_start", "_end")
 
 
