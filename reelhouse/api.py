@@ -21,6 +21,7 @@ from reelhouse.plans import results as R
 from reelhouse.plans import sorter as S
 from reelhouse.plans.selection import Selection, pattern_stats
 from reelhouse.plans.transcode import TranscodePlan, target_collisions as _target_collisions
+from reelhouse.session import materialize
 from reelhouse.sources.tables import MediaTables
 
 # Run id used in output names when the caller gives none.
@@ -32,15 +33,25 @@ def _t(spark: SparkSession, root: str) -> MediaTables:
 
 
 def _files(t: MediaTables) -> DataFrame:
-    return C.scan_files(t.listing, t.libraries)
+    return materialize(C.scan_files(t.listing, t.libraries))
+
+
+# Evaluated policies per (session, policies table version); policies are
+# configuration and rarely change, while every planning query needs them.
+_BOOKS: dict = {}
 
 
 def _book(t: MediaTables) -> P.PolicyBook:
-    return P.PolicyBook(t.policies)
+    key = (id(t.spark), t.table_path("policies"), t.table_version("policies"))
+    if key not in _BOOKS:
+        _BOOKS.clear()
+        _BOOKS[key] = P.PolicyBook(t.policies)
+    return _BOOKS[key]
 
 
 def _pending(t: MediaTables, files: DataFrame | None = None, book=None) -> DataFrame:
-    return PD.pending_files(files if files is not None else _files(t), t.libraries, book or _book(t))
+    files = files if files is not None else _files(t)
+    return materialize(PD.pending_files(files, t.libraries, book or _book(t)))
 
 
 def _tracks(t: MediaTables) -> DataFrame:

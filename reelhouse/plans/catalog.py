@@ -16,11 +16,13 @@ from reelhouse.functions.paths import (ancestor_folders, collapse_slashes, norma
                                        with_path_parts)
 from reelhouse.session import small_side
 
-# Order among rows that list one path in one scan with different values:
-# the greatest mtime, then the greatest size; the rest only makes the choice
-# deterministic.
-VERSION_ORDER = [F.col("mtime").desc_nulls_last(), F.col("size_bytes").desc_nulls_last(),
-                 F.col("library_id").asc_nulls_last(), F.col("scanned_at").desc_nulls_last()]
+
+def version_order():
+    """Order among rows that list one path in one scan with different
+    values: the greatest mtime, then the greatest size; the rest only makes
+    the choice deterministic."""
+    return [F.col("mtime").desc_nulls_last(), F.col("size_bytes").desc_nulls_last(),
+            F.col("library_id").asc_nulls_last(), F.col("scanned_at").desc_nulls_last()]
 
 
 def latest_scan_id(listing: DataFrame):
@@ -44,7 +46,7 @@ def one_per_path(rows: DataFrame, keys=("path",)) -> DataFrame:
     ``row_number() == 1`` is planned with a partial window group limit
     before the shuffle, so repeats are dropped map-side.
     """
-    w = Window.partitionBy(*keys).orderBy(*VERSION_ORDER)
+    w = Window.partitionBy(*keys).orderBy(*version_order())
     return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 

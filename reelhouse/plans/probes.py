@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import jsondoc as J
 
-LATEST_ORDER = [F.col("probed_at").desc(), F.col("probe_id").desc()]
+def latest_order():
+    """A path's latest probe first: greatest probed_at, then probe_id."""
+    return [F.col("probed_at").desc(), F.col("probe_id").desc()]
 
 
 def with_streams(probes: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def latest_probe(probes: DataFrame) -> DataFrame:
     One shuffle by path; copies of a probe tie and either is taken. The
     document is parsed only for the winners.
     """
-    w = Window.partitionBy("path").orderBy(*LATEST_ORDER)
+    w = Window.partitionBy("path").orderBy(*latest_order())
     latest = probes.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
     return with_streams(latest)
 
@@ -78,7 +80,7 @@ def ingest_probes(probes: DataFrame) -> DataFrame:
 def probe_quarantine(probes: DataFrame) -> DataFrame:
     """Every distinct probe that cannot be used, with the first reason."""
     distinct = with_streams(distinct_probes(probes))
-    w = Window.partitionBy("path").orderBy(*LATEST_ORDER)
+    w = Window.partitionBy("path").orderBy(*latest_order())
     return (distinct.withColumn("is_latest", F.row_number().over(w) == 1)
             .where(F.col("reason").isNotNull())
             .select("probe_id", "path", "probed_at", "reason", "is_latest"))
@@ -93,7 +95,7 @@ def latest_probes(probes: DataFrame) -> DataFrame:
     by_path = Window.partitionBy("path")
     ranked = (probes
               .withColumn("n_probes", F.size(F.collect_set("probe_id").over(by_path)).cast("long"))
-              .withColumn("_rn", F.row_number().over(by_path.orderBy(*LATEST_ORDER)))
+              .withColumn("_rn", F.row_number().over(by_path.orderBy(*latest_order())))
               .where("_rn = 1").drop("_rn"))
     return with_streams(ranked).select(
         "path", "probe_id", "probed_at", F.col("valid").alias("usable"), "n_probes",
@@ -131,7 +133,7 @@ def probe_layout_changes(probes: DataFrame) -> DataFrame:
     layout = F.array_join(F.transform(
         F.filter("streams", lambda e: J.is_object(e)),
         lambda e: F.coalesce(J.string_value(J.member(e, "codec_type")), F.lit("?"))), ",")
-    w = Window.partitionBy("path").orderBy(*LATEST_ORDER)
+    w = Window.partitionBy("path").orderBy(*latest_order())
     ranked = (valid.select("path", "probe_id", "probed_at", layout.alias("layout"))
               .withColumn("_rn", F.row_number().over(w)).where("_rn <= 2"))
     return (ranked.groupBy("path")

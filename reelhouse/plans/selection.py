@@ -80,8 +80,9 @@ class Selection:
     @cached_property
     def paired(self) -> DataFrame:
         """Tracks of the files joined to their rule (one rule per type)."""
-        files = self.files.select("path", "library_id", "policy_id")
-        return (self.tracks.join(files, "path")
+        keep = [c for c in ("path", "library_id", "policy_id", "folder", "stem", "ext")
+                if c in self.files.columns]
+        return (self.tracks.join(self.files.select(*keep), "path")
                 .join(self.rules, ["policy_id", "codec_type"]))
 
     def join_rules(self) -> DataFrame:

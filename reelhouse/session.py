@@ -77,6 +77,31 @@ def checkpoint_root(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    try:
+        checkpoint_root(spark)
+        return True
+    except RuntimeError:
+        return False
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and continue from there.
+
+    Used for intermediate tables that several later steps read (the current
+    file set, the pending set): their plans are computed once instead of
+    once per use, and a lost executor recomputes from the stored copy, not
+    from the raw listing. Without a configured checkpoint folder the frame
+    is returned unchanged.
+    """
+    spark = df.sparkSession
+    if not has_checkpoint_dir(spark):
+        return df
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder name below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -90,6 +90,16 @@ class MediaTables:
         self.spark = spark
         self.root = root
 
+    def table_path(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{name}.parquet"
+
+    def table_version(self, name: str) -> int:
+        """Modification time of a table's file or folder (milliseconds)."""
+        jvm = self.spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.table_path(name))
+        fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return int(fs.getFileStatus(path).getModificationTime())
+
     @cached_property
     def libraries(self) -> DataFrame:
         return read_table(self.spark, self.root, "libraries")
