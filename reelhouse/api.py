@@ -403,6 +403,20 @@ def published_still_pending(spark, root):
             .select("path", "l.run_id", "l.published_at"))
 
 
+def transcode_time_model(spark, root):
+    """Held-out transcode steps with measured and predicted seconds."""
+    from reelhouse.models.forecast import transcode_time_model as fit
+    t = _t(spark, root)
+    return fit(t.results, _tracks(t), _files(t))
+
+
+def failure_risk_model(spark, root):
+    """Held-out file runs with their outcome and predicted failure risk."""
+    from reelhouse.models.forecast import failure_risk_model as fit
+    t = _t(spark, root)
+    return fit(_status(t), _tracks(t), _files(t))
+
+
 def catalog_upsert(spark, root):
     """Apply every scan, in scan order, as an upsert into the file catalog.
 
