@@ -54,18 +54,29 @@ def _pending(t: MediaTables, files: DataFrame | None = None, book=None) -> DataF
     return materialize(PD.pending_files(files, t.libraries, book or _book(t)))
 
 
-def _tracks(t: MediaTables) -> DataFrame:
-    return PR.explode_tracks(t.probes)
+def _tracks(t: MediaTables, files: DataFrame | None = None) -> DataFrame:
+    """explode_tracks, for the paths of ``files`` only when given.
+
+    The semi join on path comes before the probe documents are parsed, and
+    shares its shuffle by path with the latest-probe window, so only the
+    probes of those files are parsed and flattened.
+    """
+    probes = t.probes
+    if files is not None:
+        probes = probes.join(files.select("path"), "path", "left_semi")
+    return PR.explode_tracks(probes)
 
 
 def _selection(t: MediaTables) -> Selection:
     book = _book(t)
-    return Selection(_pending(t, book=book), _tracks(t), book)
+    pending = _pending(t, book=book)
+    return Selection(pending, _tracks(t, pending), book)
 
 
 def _plan(t: MediaTables, run_id: str) -> TranscodePlan:
     book = _book(t)
-    return TranscodePlan(_pending(t, book=book), _tracks(t), book, run_id)
+    pending = _pending(t, book=book)
+    return TranscodePlan(pending, _tracks(t, pending), book, run_id)
 
 
 # --- catalog ---------------------------------------------------------------
@@ -191,9 +202,10 @@ def probe_layout_changes(spark, root):
 
 def codec_inventory(spark, root):
     t = _t(spark, root)
-    tracks = _tracks(t).select("path", "codec_type",
-                               F.try_element_at("attrs", F.lit("codec_name")).alias("codec_name"))
-    return (_files(t).select("path", "library_id").join(tracks, "path")
+    files = _files(t)
+    tracks = _tracks(t, files).select("path", "codec_type",
+                                      F.try_element_at("attrs", F.lit("codec_name")).alias("codec_name"))
+    return (files.select("path", "library_id").join(tracks, "path")
             .groupBy("library_id", "codec_type", "codec_name")
             .agg(F.count("*").alias("n_tracks"), F.count_distinct("path").alias("n_files")))
 
@@ -230,7 +242,9 @@ def resolution_bucket(spark, root):
 
 def sort_by_resolution_run(spark, root):
     t = _t(spark, root)
-    return S.sort_plan(_files(t), _tracks(t), t.libraries)
+    files = _files(t)
+    videos = files.where(F.col("ext").isin(*S.SORTED_EXTENSIONS))
+    return S.sort_plan(files, _tracks(t, videos), t.libraries)
 
 
 def write_by_resolution(spark, root):
@@ -300,7 +314,7 @@ def policy_change_impact(spark, root, library_id: int = 6, policy_id: int = 2,
     book = _book(t)
     book.require_valid([policy_id])
     pending = _pending(t, book=book).where(F.col("library_id") == library_id)
-    tracks = _tracks(t)
+    tracks = _tracks(t, pending)
     old = TranscodePlan(pending, tracks, book, run_id).file_plan()
     swapped = pending.withColumn("policy_id", F.lit(policy_id).cast("int"))
     new = TranscodePlan(swapped, tracks, book, run_id).file_plan()

@@ -73,7 +73,7 @@ def scalar_text(v) -> Column:
 
 
 ENTRIES = "array<struct<key:string,value:string>>"
-_NODES = "array<struct<key:string,value:variant>>"
+_NODES = "array<struct<key:string,value:variant,members:map<string,variant>>>"
 
 
 def _flatten_sql(source: str, max_depth: int) -> str:
@@ -81,29 +81,39 @@ def _flatten_sql(source: str, max_depth: int) -> str:
 
     Written as one SQL expression so it is parsed in a single call; built
     from PySpark lambdas it costs thousands of round trips to the JVM.
+    Each node carries its members (the cast of its value to a map), so a
+    value is cast once, when it is reached.
     """
     obj = "try_variant_get({}, '$', 'map<string,variant>')"
     arr = "try_variant_get({}, '$', 'array<variant>')"
     no_nodes = f"cast(array() as {_NODES})"
     no_leaves = f"cast(array() as {ENTRIES})"
+
+    def node(key: str, value: str) -> str:
+        return f"named_struct('key', {key}, 'value', {value}, 'members', {obj.format(value)})"
+
     start = (f"named_struct('nodes', coalesce(transform(map_entries({obj.format(source)}), "
-             f"e -> named_struct('key', e.key, 'value', e.value)), {no_nodes}), "
-             f"'leaves', {no_leaves})")
-    children = (f"coalesce(flatten(transform(filter(acc.nodes, n -> {obj.format('n.value')} is not null), "
-                f"n -> transform(map_entries({obj.format('n.value')}), "
-                f"c -> named_struct('key', concat(n.key, '.', c.key), 'value', c.value)))), {no_nodes})")
-    leaves = (f"transform(filter(acc.nodes, n -> {obj.format('n.value')} is null "
-              f"and {arr.format('n.value')} is null), "
+             f"e -> {node('e.key', 'e.value')}), {no_nodes}), 'leaves', {no_leaves})")
+    child = node("concat(n.key, '.', c.key)", "c.value")
+    children = (f"flatten(transform(filter(acc.nodes, n -> n.members is not null), "
+                f"n -> transform(map_entries(n.members), c -> {child})))")
+    leaves = (f"transform(filter(acc.nodes, n -> n.members is null and {arr.format('n.value')} is null), "
               f"n -> named_struct('key', n.key, 'value', "
               f"coalesce(try_variant_get(n.value, '$', 'string'), '')))")
-    step = f"(acc, lvl) -> named_struct('nodes', {children}, 'leaves', concat(acc.leaves, {leaves}))"
+    step = (f"(acc, lvl) -> CASE WHEN size(acc.nodes) = 0 THEN acc ELSE "
+            f"named_struct('nodes', {children}, 'leaves', concat(acc.leaves, {leaves})) END")
     finish = (f"acc -> CASE WHEN size(acc.nodes) > 0 THEN cast(raise_error("
               f"'document nests objects deeper than {max_depth} levels') as {ENTRIES}) "
               f"ELSE acc.leaves END")
     flat = f"aggregate(sequence(0, {max_depth}), {start}, {step}, {finish})"
-    # Keep the last entry of each key, in the order of last occurrence.
-    return (f"aggregate({flat}, {no_leaves}, "
-            f"(acc, e) -> concat(filter(acc, a -> a.key != e.key), array(e)))")
+    # Two leaves share a dotted key only when a member name holds a '.'; then
+    # the last entry of each key is kept, in the order of last occurrence.
+    # The flattened array is bound once as the lambda variable f.
+    keep_last = (f"aggregate(f, {no_leaves}, "
+                 f"(acc, e) -> concat(filter(acc, a -> a.key != e.key), array(e)))")
+    return (f"element_at(transform(array({flat}), f -> CASE WHEN "
+            f"size(array_distinct(transform(f, e -> e.key))) = size(f) THEN f "
+            f"ELSE {keep_last} END), 1)")
 
 
 def flatten_entries(source: str, max_depth: int = DEFAULT_MAX_DEPTH) -> Column:
