@@ -248,3 +248,143 @@ def finish_catalog(catalog: DataFrame, latest_scan) -> DataFrame:
         "path", "library_id", "first_scan", "last_scan", "size_bytes", "mtime",
         (F.col("last_scan") == F.lit(latest_scan)).alias("present"),
         F.size("versions").cast("int").alias("n_versions"))
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the queries above return. Each is an
+# independent formulation over the raw tables, used by the tests; they
+# favour clarity over speed and compare rows pairwise where the Spark plans
+# use keyed joins.
+
+# Current files: latest scan, one row per path, library resolved by root.
+SCAN_FILES_CTE = r"""
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY path ORDER BY mtime DESC NULLS LAST,
+           size_bytes DESC NULLS LAST, library_id ASC NULLS LAST, scanned_at DESC NULLS LAST) AS rn
+    FROM file_listing
+    WHERE entry_type <> 'dir' AND scan_id = (SELECT max(scan_id) FROM file_listing)
+  ) WHERE rn = 1
+),
+roots AS (
+  SELECT library_id AS root_library,
+         rtrim(regexp_replace(root, '/+', '/', 'g'), '/') || '/' AS prefix
+  FROM libraries
+),
+resolved AS (
+  SELECT l.path, l.size_bytes, l.mtime,
+         coalesce(l.library_id, (
+           SELECT r.root_library FROM roots r
+           WHERE starts_with(regexp_replace(l.path, '/+', '/', 'g'), r.prefix)
+           ORDER BY length(r.prefix) DESC LIMIT 1)) AS library_id
+  FROM latest l
+),
+parts AS (
+  SELECT *, regexp_extract(path, '(?s)^(.*/)', 1) AS folder FROM resolved
+),
+named AS (
+  SELECT *, substr(path, length(folder) + 1) AS file_name FROM parts
+),
+scan_files AS (
+  SELECT path, library_id, size_bytes, mtime, folder, file_name,
+         CASE WHEN contains(file_name, '.')
+              THEN left(file_name, length(file_name) - length(regexp_extract(file_name, '\.([^.]*)$', 1)) - 1)
+              ELSE file_name END AS stem,
+         CASE WHEN contains(file_name, '.') THEN regexp_extract(file_name, '\.([^.]*)$', 1)
+              ELSE '' END AS ext
+  FROM named
+)
+"""
+
+SCAN_FILES_SQL = "WITH " + SCAN_FILES_CTE + "SELECT * FROM scan_files"
+
+SPLIT_PATH_SQL = r"""
+WITH p AS (SELECT DISTINCT path FROM file_listing WHERE entry_type <> 'dir'),
+f AS (SELECT path, regexp_extract(path, '(?s)^(.*/)', 1) AS folder FROM p),
+n AS (SELECT *, substr(path, length(folder) + 1) AS file_name FROM f)
+SELECT path, folder, file_name,
+       CASE WHEN contains(file_name, '.')
+            THEN left(file_name, length(file_name) - length(regexp_extract(file_name, '\.([^.]*)$', 1)) - 1)
+            ELSE file_name END AS stem,
+       CASE WHEN contains(file_name, '.') THEN regexp_extract(file_name, '\.([^.]*)$', 1) ELSE '' END AS ext
+FROM n
+"""
+
+STORAGE_BY_SCAN_SQL = r"""
+WITH v AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY scan_id, path ORDER BY mtime DESC NULLS LAST,
+           size_bytes DESC NULLS LAST, library_id ASC NULLS LAST, scanned_at DESC NULLS LAST) AS rn
+    FROM file_listing WHERE entry_type <> 'dir'
+  ) WHERE rn = 1
+),
+roots AS (
+  SELECT library_id AS root_library,
+         rtrim(regexp_replace(root, '/+', '/', 'g'), '/') || '/' AS prefix
+  FROM libraries
+),
+r AS (
+  SELECT v.scan_id, v.path, v.size_bytes,
+         coalesce(v.library_id, (
+           SELECT x.root_library FROM roots x
+           WHERE starts_with(regexp_replace(v.path, '/+', '/', 'g'), x.prefix)
+           ORDER BY length(x.prefix) DESC LIMIT 1)) AS library_id
+  FROM v
+)
+SELECT scan_id, library_id, count(*) AS n_files, sum(size_bytes) AS total_bytes,
+       count(*) FILTER (WHERE size_bytes = 0) AS empty_files
+FROM r GROUP BY scan_id, library_id
+"""
+
+LISTING_QUALITY_SQL = r"""
+WITH d AS (
+  SELECT scan_id, scanned_at, library_id, path, entry_type, size_bytes, mtime, count(*) AS copies
+  FROM file_listing GROUP BY ALL
+),
+p AS (
+  SELECT scan_id, path, sum(copies) AS n, count(*) AS variants,
+         sum(CASE WHEN library_id IS NULL THEN copies ELSE 0 END) AS no_lib
+  FROM d GROUP BY scan_id, path
+)
+SELECT scan_id, sum(n)::BIGINT AS n_rows, count(*) AS n_paths,
+       (sum(n) - sum(variants))::BIGINT AS n_repeats,
+       count(*) FILTER (WHERE variants >= 2) AS n_conflicts,
+       sum(no_lib)::BIGINT AS n_no_library
+FROM p GROUP BY scan_id
+"""
+
+FOLDER_TREE_SIZES_SQL = "WITH " + SCAN_FILES_CTE + r""",
+anc AS (
+  SELECT substr(folder, 1, i) AS folder, size_bytes
+  FROM scan_files, range(1, length(folder) + 1) t(i)
+  WHERE substr(folder, i, 1) = '/'
+)
+SELECT folder, (length(folder) - length(replace(folder, '/', '')) - 1)::INT AS depth,
+       count(*) AS n_files, sum(size_bytes) AS total_bytes
+FROM anc GROUP BY folder
+"""
+
+LISTING_CHANGES_SQL = r"""
+WITH v AS (
+  SELECT scan_id, path, size_bytes, mtime FROM (
+    SELECT *, row_number() OVER (PARTITION BY scan_id, path
+                                 ORDER BY mtime DESC NULLS LAST, size_bytes DESC NULLS LAST) AS rn
+    FROM file_listing WHERE entry_type <> 'dir'
+  ) WHERE rn = 1
+),
+pairs AS (
+  SELECT scan_id, prev FROM (
+    SELECT scan_id, lag(scan_id) OVER (ORDER BY scan_id) AS prev
+    FROM (SELECT DISTINCT scan_id FROM file_listing)
+  ) WHERE prev IS NOT NULL
+),
+cur AS (SELECT p.scan_id, v.path, v.size_bytes, v.mtime FROM pairs p JOIN v ON v.scan_id = p.scan_id),
+old AS (SELECT p.scan_id, v.path, v.size_bytes, v.mtime FROM pairs p JOIN v ON v.scan_id = p.prev)
+SELECT coalesce(c.scan_id, o.scan_id) AS scan_id, coalesce(c.path, o.path) AS path,
+       CASE WHEN o.path IS NULL THEN 'added' WHEN c.path IS NULL THEN 'removed'
+            ELSE 'modified' END AS change,
+       CASE WHEN c.path IS NULL THEN o.size_bytes ELSE c.size_bytes END AS size_bytes,
+       CASE WHEN c.path IS NULL THEN o.mtime ELSE c.mtime END AS mtime
+FROM cur c FULL JOIN old o ON c.scan_id = o.scan_id AND c.path = o.path
+WHERE o.path IS NULL OR c.path IS NULL
+   OR c.size_bytes IS DISTINCT FROM o.size_bytes OR c.mtime IS DISTINCT FROM o.mtime
+"""

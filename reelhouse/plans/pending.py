@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.paths import marker_stems
 from reelhouse.plans import policy as P
+from reelhouse.plans.catalog import SCAN_FILES_CTE
 from reelhouse.session import small_side
 
 
@@ -155,3 +156,34 @@ def review_sample(pending: DataFrame, k: int = 20, seed: int = 0) -> DataFrame:
     return (pending.select("path", "library_id").distinct()
             .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k)
             .select("path", "library_id"))
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the queries above return. Each is an
+# independent formulation over the raw tables, used by the tests; they
+# favour clarity over speed and compare rows pairwise where the Spark plans
+# use keyed joins.
+
+FILTER_HIDDEN_SQL = "WITH " + SCAN_FILES_CTE + """
+SELECT path, file_name FROM scan_files WHERE NOT starts_with(file_name, '.')
+"""
+
+SKIP_PROCESSED_SQL = "WITH " + SCAN_FILES_CTE + """
+SELECT f.path, f.folder, f.stem FROM scan_files f
+WHERE NOT EXISTS (
+  SELECT 1 FROM scan_files m
+  WHERE m.folder = f.folder AND starts_with(m.file_name, '.' || f.stem || '.'))
+"""
+
+FILTER_EXTENSION_SQL = "WITH " + SCAN_FILES_CTE + r""",
+lists AS (
+  SELECT l.library_id,
+         list_transform(list_filter(json_extract(p.policy_json, '$.input.extension[*]'),
+                                    lambda x: json_type(x) = 'VARCHAR'),
+                        lambda x: x ->> '$') AS extensions
+  FROM libraries l JOIN policies p USING (policy_id)
+  WHERE json_valid(p.policy_json) AND json_type(p.policy_json, '$.input.extension') = 'ARRAY'
+)
+SELECT f.path, f.library_id, f.ext
+FROM scan_files f JOIN lists USING (library_id)
+WHERE f.ext <> '' AND list_contains(lists.extensions, f.ext)
+"""

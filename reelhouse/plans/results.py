@@ -259,3 +259,129 @@ def approx_top_errors(failed_steps: DataFrame, k: int = 10, capacity: int = 1000
             .groupBy("error_line").agg(F.sum("c").alias("approx_count"))
             .orderBy(F.col("approx_count").desc(), F.col("error_line").asc_nulls_last())
             .limit(k))
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the queries above return. Each is an
+# independent formulation over the raw tables, used by the tests; they
+# favour clarity over speed and compare rows pairwise where the Spark plans
+# use keyed joins.
+
+DEDUP_RESULTS_SQL = "SELECT DISTINCT * FROM job_results"
+
+# Highest attempt of every (run, file, stage, track type).
+_KEPT_CTE = r"""
+d AS (SELECT DISTINCT * FROM job_results),
+k AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, path, stage, codec_type
+                                 ORDER BY attempt DESC, result_id DESC) AS rn
+    FROM d) WHERE rn = 1
+),
+kf AS (
+  SELECT *, CASE stage WHEN 'transcode' THEN 0 WHEN 'mux' THEN 1 WHEN 'publish' THEN 2 ELSE 3 END AS sr,
+         (status IS NULL OR status = 'error') AS failing
+  FROM k
+),
+fs AS (
+  SELECT run_id, path,
+         bool_or(stage = 'publish' AND status = 'ok') AND NOT bool_or(failing) AS ok,
+         bool_or(failing) AS any_fail,
+         first(stage ORDER BY sr, codec_type NULLS LAST) FILTER (WHERE failing) AS f_stage,
+         first(CASE WHEN status IS NULL THEN 'lost' ELSE error END
+               ORDER BY sr, codec_type NULLS LAST) FILTER (WHERE failing) AS f_error,
+         count(*)::INT AS n_steps,
+         min(started_at) AS s, max(ended_at) AS e
+  FROM kf GROUP BY run_id, path
+),
+file_status AS (
+  SELECT run_id, path, ok,
+         CASE WHEN ok THEN NULL WHEN any_fail THEN f_stage END AS failed_stage,
+         CASE WHEN ok THEN NULL WHEN any_fail THEN f_error ELSE 'incomplete' END AS error,
+         n_steps, s, e
+  FROM fs
+)
+"""
+
+FILE_STATUS_SQL = "WITH " + _KEPT_CTE + """
+SELECT run_id, path, ok, failed_stage, error, n_steps FROM file_status
+"""
+
+RUN_SUMMARY_SQL = "WITH " + _KEPT_CTE + """
+SELECT run_id, count(*) FILTER (WHERE ok) AS completed, count(*) FILTER (WHERE NOT ok) AS errored,
+       count(*) AS total,
+       round(100.0 * count(*) FILTER (WHERE ok) / count(*), 3) AS pct_completed,
+       round(100.0 * count(*) FILTER (WHERE NOT ok) / count(*), 3) AS pct_errored,
+       (epoch_us(max(e)) - epoch_us(min(s))) / 1000000.0 AS elapsed_s
+FROM file_status GROUP BY run_id
+"""
+
+ERROR_BREAKDOWN_SQL = "WITH " + _KEPT_CTE + r"""
+SELECT run_id, failed_stage,
+       regexp_replace(regexp_extract(error, '^[^\r\n]*'), '^\s+|\s+$', '', 'g') AS error_line,
+       count(*) AS n_files
+FROM file_status WHERE NOT ok GROUP BY ALL
+"""
+
+FILE_RUN_HISTORY_SQL = "WITH " + _KEPT_CTE + """
+SELECT path, count(*) AS n_runs, count(*) FILTER (WHERE NOT ok) AS n_failed,
+       min(run_id) AS first_run, max(run_id) AS last_run,
+       arg_max(ok, run_id) AS last_ok, bool_or(ok) AS ever_ok
+FROM file_status GROUP BY path
+"""
+
+RETRY_RECOVERY_SQL = "WITH " + _KEPT_CTE + """,
+flagged AS (
+  SELECT a.run_id, a.path, a.ok FROM file_status a
+  WHERE EXISTS (SELECT 1 FROM file_status b WHERE b.path = a.path AND b.run_id < a.run_id AND NOT b.ok)
+)
+SELECT run_id, count(*) AS n_retried, count(*) FILTER (WHERE ok) AS n_recovered,
+       count(*) FILTER (WHERE ok) / count(*) AS recovered_share
+FROM flagged GROUP BY run_id
+"""
+
+RESUME_AFTER_STOP_SQL = "WITH " + _KEPT_CTE + """,
+last AS (SELECT path, max(run_id) AS run_id FROM d GROUP BY path),
+lk AS (SELECT kf.* FROM kf JOIN last USING (path, run_id))
+SELECT path, run_id AS last_run_id,
+       first(stage ORDER BY sr, codec_type NULLS LAST) FILTER (WHERE failing) AS stop_stage,
+       first(status ORDER BY sr, codec_type NULLS LAST) FILTER (WHERE failing) AS stop_status,
+       first(error ORDER BY sr, codec_type NULLS LAST) FILTER (WHERE failing) AS error
+FROM lk GROUP BY path, run_id
+HAVING NOT bool_or(stage = 'publish' AND status = 'ok')
+"""
+
+WORKER_FAILURE_RATES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM job_results)
+SELECT worker, count(*) AS n_reports, count(*) FILTER (WHERE status = 'error') AS n_error,
+       count(*) FILTER (WHERE status IS NULL) AS n_lost,
+       (count(*) FILTER (WHERE status = 'error') + count(*) FILTER (WHERE status IS NULL)) / count(*)
+         AS fail_rate
+FROM d GROUP BY worker
+"""
+
+GPU_BUSY_TIME_SQL = """
+WITH d AS (SELECT DISTINCT * FROM job_results)
+SELECT run_id, worker, gpu_id, count(*) AS n_steps,
+       sum(epoch_us(ended_at) - epoch_us(started_at)) / 1000000.0 AS busy_s,
+       min(started_at) AS first_start, max(ended_at) AS last_end
+FROM d WHERE gpu_id IS NOT NULL AND started_at IS NOT NULL AND ended_at IS NOT NULL
+GROUP BY run_id, worker, gpu_id
+"""
+
+STAGE_DURATIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM job_results),
+s AS (
+  SELECT stage, codec_type, (epoch_us(ended_at) - epoch_us(started_at)) / 1000000.0 AS dur
+  FROM d WHERE status = 'ok' AND ended_at IS NOT NULL
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY stage, codec_type ORDER BY dur) AS rn,
+         count(*) OVER (PARTITION BY stage, codec_type) AS n
+  FROM s
+)
+SELECT stage, codec_type, count(*) AS n, avg(dur) AS mean_s,
+       min(dur) FILTER (WHERE rn * 100 >= n * 50) AS p50_s,
+       min(dur) FILTER (WHERE rn * 100 >= n * 90) AS p90_s,
+       max(dur) AS max_s
+FROM r GROUP BY stage, codec_type
+"""

@@ -8,12 +8,18 @@ import pytest
 
 from compare import diff, duck, duck_rows, spark_rows
 from reelhouse import api
-from reelhouse.plans import reference_sql as RS
+from reelhouse.plans import catalog, pending, results
 
-CASES = ["split_path", "scan_files", "filter_hidden", "skip_processed", "storage_by_scan",
-         "listing_quality", "folder_tree_sizes", "dedup_results", "file_status", "run_summary",
-         "error_breakdown", "worker_failure_rates", "gpu_busy_time", "stage_durations",
-         "file_run_history", "resume_after_stop", "retry_recovery"]
+# Each query with the module that holds its reference SQL (<NAME>_SQL).
+CASES = {
+    "split_path": catalog, "scan_files": catalog, "storage_by_scan": catalog,
+    "listing_quality": catalog, "folder_tree_sizes": catalog, "listing_changes": catalog,
+    "filter_hidden": pending, "skip_processed": pending, "filter_extension": pending,
+    "dedup_results": results, "file_status": results, "run_summary": results,
+    "error_breakdown": results, "worker_failure_rates": results, "gpu_busy_time": results,
+    "stage_durations": results, "file_run_history": results, "resume_after_stop": results,
+    "retry_recovery": results,
+}
 
 
 def _folders(data_dir):
@@ -26,11 +32,11 @@ def _folders(data_dir):
     return out
 
 
-@pytest.mark.parametrize("name", CASES)
+@pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference(spark, data_dir, name):
     for folder in _folders(data_dir):
         df = getattr(api, name)(spark, folder)
         cols = df.columns
         got = spark_rows(df, cols)
-        want = duck_rows(duck(folder), getattr(RS, name.upper()), cols)
+        want = duck_rows(duck(folder), getattr(CASES[name], name.upper() + "_SQL"), cols)
         assert got == want, (folder, diff(got, want))
