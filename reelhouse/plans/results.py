@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.operators.ranks import nearest_rank_percentiles
+
 STAGE_ORDER = {"transcode": 0, "mux": 1, "publish": 2}
 
 
@@ -136,28 +138,26 @@ def step_durations(results: DataFrame) -> DataFrame:
 def stage_durations(results: DataFrame) -> DataFrame:
     """Exact count, mean, nearest-rank p50/p90 and max per stage and type.
 
-    Durations are first reduced to (group, duration, count) with a map-side
-    combined hash aggregate; the nearest-rank search then runs over distinct
-    durations with a running count, not over every step.
+    Durations are whole microseconds, so sums and order are exact; seconds
+    are microseconds / 10^6, as everywhere else. The percentiles come from
+    a range-partitioned ranking (``nearest_rank_percentiles``), so the
+    largest group (video transcodes of the backfill run) is spread over
+    many tasks rather than sorted in one.
     """
-    d = step_durations(results)
-    counts = d.groupBy("stage", "codec_type", "d").agg(F.count("*").alias("c"))
-    group = Window.partitionBy("stage", "codec_type")
-    running = (counts
-               .withColumn("cum", F.sum("c").over(group.orderBy("d").rowsBetween(
-                   Window.unboundedPreceding, Window.currentRow)))
-               .withColumn("n", F.sum("c").over(group)))
-
-    def nearest(percent: int):
-        # Smallest duration whose running count reaches percent% of the group,
-        # in integer arithmetic so 90% of 10 is exactly 9.
-        return F.min(F.when(F.col("cum") * 100 >= F.col("n") * percent, F.col("d")))
-
-    return (running.groupBy("stage", "codec_type")
-            .agg(F.sum("c").alias("n"),
-                 (F.sum(F.col("d") * F.col("c")) / F.sum("c")).alias("mean_s"),
-                 nearest(50).alias("p50_s"), nearest(90).alias("p90_s"),
-                 F.max("d").alias("max_s")))
+    micros = (dedup_results(results)
+              .where((F.col("status") == "ok") & F.col("ended_at").isNotNull())
+              .select("stage", "codec_type",
+                      (F.unix_micros("ended_at") - F.unix_micros("started_at")).alias("u")))
+    pct, stats = nearest_rank_percentiles(micros, ["stage", "codec_type"], "u", [50, 90])
+    pct = pct.select(F.col("stage").alias("_stage"), F.col("codec_type").alias("_type"), "p50", "p90")
+    same_group = (stats["stage"].eqNullSafe(pct["_stage"])
+                  & stats["codec_type"].eqNullSafe(pct["_type"]))
+    second = F.lit(1_000_000.0)
+    return (stats.join(pct, same_group, "left")
+            .select("stage", "codec_type", "n",
+                    (F.col("total") / F.col("n") / second).alias("mean_s"),
+                    (F.col("p50") / second).alias("p50_s"), (F.col("p90") / second).alias("p90_s"),
+                    (F.col("max") / second).alias("max_s")))
 
 
 def approx_stage_quantiles(results: DataFrame, accuracy: int = 10_000) -> DataFrame:
