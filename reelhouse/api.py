@@ -306,6 +306,12 @@ def plan_transcode_run(spark, root, run_id: str = DEFAULT_RUN_ID):
     return _plan(_t(spark, root), run_id).plan_transcode_run()
 
 
+def transcode_job_plan(spark, root, run_id: str = DEFAULT_RUN_ID):
+    """The executable plan: one row per pending file, its tracks carrying
+    their encoder arguments, colliding targets flagged."""
+    return _plan(_t(spark, root), run_id).job_plan()
+
+
 def policy_change_impact(spark, root, library_id: int = 6, policy_id: int = 2,
                          run_id: str = DEFAULT_RUN_ID):
     """How the plan of one library's pending files changes under another

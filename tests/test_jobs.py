@@ -101,3 +101,22 @@ def test_publish_resumes_after_half_done(tmp_path):
     plan = {"path": f"{d}/b.avi", "archive_path": f"{d}/.b.avi", "merged_path": f"{d}/b__merged(R).mkv",
             "final_path": f"{d}/b.mkv", "tracks": []}
     assert M.publish_one(plan, "R", "w")["status"] == "error" and os.path.exists(f"{d}/b.avi")
+
+
+def test_written_plan_never_runs_two_files_onto_one_path(spark, scratch):
+    doc = json.dumps({"streams": [{"index": 0, "codec_type": "video", "codec_name": "h264"}]})
+    rules = [{"codec_type": "video", "temp_file_extension": "mkv"}]
+    lib = f"{scratch}/lib"
+    root = write_tables(
+        spark, f"{scratch}/tables",
+        libraries=[(1, "films", lib, 1, True)],
+        policies=[(1, policy(["avi", "mp4", "webm"], "mkv", rules))],
+        listing=[(f"{lib}/a.avi",), (f"{lib}/a.mp4",), (f"{lib}/b.webm",)],
+        probes=[(f"{lib}/a.avi", doc), (f"{lib}/a.mp4", doc), (f"{lib}/b.webm", doc)])
+    plan = M.write_plan(spark, root, f"{scratch}/plan", "r1")
+    flags = {r["path"]: r["collision"] for r in plan.collect()}
+    assert flags == {f"{lib}/a.avi": True, f"{lib}/a.mp4": True, f"{lib}/b.webm": False}
+    # The files do not exist here, so the one file that runs fails to encode;
+    # what matters is which files run at all.
+    ran = M.execute_plan(spark, plan, FakeTools(), "r1", f"{scratch}/results", partitions=2)
+    assert {r["path"] for r in ran.collect()} == {f"{lib}/b.webm"}
