@@ -306,6 +306,13 @@ def plan_transcode_run(spark, root, run_id: str = DEFAULT_RUN_ID):
     return _plan(_t(spark, root), run_id).plan_transcode_run()
 
 
+def run_forecast(spark, root):
+    """Expected transcode work of the next run per library and track type."""
+    t = _t(spark, root)
+    kept = _selection(t).decided.select("library_id", "codec_type", "action")
+    return R.run_forecast(kept, t.results)
+
+
 def transcode_job_plan(spark, root, run_id: str = DEFAULT_RUN_ID):
     """The executable plan: one row per pending file, its tracks carrying
     their encoder arguments, colliding targets flagged."""

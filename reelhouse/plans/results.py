@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.operators.ranks import nearest_rank_percentiles
+from reelhouse.session import small_side
 
 STAGE_ORDER = {"transcode": 0, "mux": 1, "publish": 2}
 
@@ -160,6 +161,26 @@ def stage_durations(results: DataFrame) -> DataFrame:
                     (F.col("max") / second).alias("max_s")))
 
 
+def run_forecast(kept: DataFrame, results: DataFrame) -> DataFrame:
+    """Per library and track type: the tracks the next run keeps, how many
+    it encodes and how many it copies, and the hours of transcode steps to
+    expect at the mean duration past runs measured for that track type
+    (null without history), for sizing the run before it starts.
+
+    ``kept`` is the decided track plan (library_id, codec_type, action).
+    The history is one row per track type, so it joins as a broadcast.
+    """
+    history = (step_durations(results).where(F.col("stage") == "transcode")
+               .groupBy("codec_type").agg(F.avg("d").alias("mean_step_s")))
+    plan = (kept.groupBy("library_id", "codec_type")
+            .agg(F.count("*").alias("n_tracks"),
+                 F.count_if(F.col("action") == "transcode").alias("n_encode"),
+                 F.count_if(F.col("action") == "copy").alias("n_copy")))
+    return (plan.join(small_side(history), "codec_type", "left")
+            .select("library_id", "codec_type", "n_tracks", "n_encode", "n_copy", "mean_step_s",
+                    (F.col("n_tracks") * F.col("mean_step_s") / F.lit(3600.0)).alias("expected_hours")))
+
+
 def approx_stage_quantiles(results: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median, p90 and p99 per stage and type from a fixed-size quantile
     sketch per group (rank error at most 1/accuracy)."""
