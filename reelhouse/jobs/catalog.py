@@ -40,3 +40,27 @@ def build_catalog(spark: SparkSession, tables, base_dir: str | None = None) -> D
     if current is None:
         raise ValueError("the listing holds no scans")
     return C.finish_catalog(spark.read.parquet(current), ids[-1])
+
+
+def write_probe_tables(spark: SparkSession, root: str, tracks_dir: str,
+                       quarantine_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write the track table (every distinct valid probe, once per probe_id)
+    and the quarantine of unusable probes with their reasons, and return
+    both as stored tables."""
+    from reelhouse.plans import probes as PR
+    from reelhouse.sources.tables import MediaTables
+
+    probes = MediaTables(spark, root).probes
+    PR.ingest_probes(probes).write.mode("errorifexists").parquet(tracks_dir)
+    PR.probe_quarantine(probes).write.mode("errorifexists").parquet(quarantine_dir)
+    return spark.read.parquet(tracks_dir), spark.read.parquet(quarantine_dir)
+
+
+def write_sort_catalog(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Write the resolution sorter's plan as a catalog partitioned by shape
+    and resolution, so a reader of one class touches only its folder."""
+    from reelhouse import api
+
+    api.sort_by_resolution_run(spark, root).write.partitionBy("shape", "resolution") \
+        .mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)

@@ -120,3 +120,62 @@ def test_written_plan_never_runs_two_files_onto_one_path(spark, scratch):
     # what matters is which files run at all.
     ran = M.execute_plan(spark, plan, FakeTools(), "r1", f"{scratch}/results", partitions=2)
     assert {r["path"] for r in ran.collect()} == {f"{lib}/b.webm"}
+
+
+def test_sorted_catalog_and_moves_never_replace(spark, scratch):
+    from reelhouse import api
+    from reelhouse.jobs import catalog as CJ
+
+    lib = f"{scratch}/lib"
+
+    def video(w, h):
+        return json.dumps({"streams": [{"index": 0, "codec_type": "video",
+                                        "coded_width": w, "coded_height": h}]})
+
+    docs = {"a.mkv": video(1920, 1080), "b.mp4": video(720, 1280), "c.mkv": video(1920, 1080),
+            "sub/c.mkv": video(1920, 1080), "d.webm": video(1920, 1080)}
+    for rel in docs:
+        os.makedirs(os.path.dirname(f"{lib}/{rel}"), exist_ok=True)
+        with open(f"{lib}/{rel}", "w", encoding="utf-8") as f:
+            f.write(rel)
+    taken = f"{lib}/.sorted/horizontal/1080p/d.webm"
+    os.makedirs(os.path.dirname(taken))
+    with open(taken, "w", encoding="utf-8") as f:
+        f.write("old")
+    root = write_tables(spark, f"{scratch}/tables", libraries=[(1, "films", lib + "/", 1, True)],
+                        policies=[(1, policy(["mkv"], "mkv", RULES))],
+                        listing=[(f"{lib}/{rel}",) for rel in docs],
+                        probes=[(f"{lib}/{rel}", doc) for rel, doc in docs.items()])
+
+    stored = CJ.write_sort_catalog(spark, root, f"{scratch}/sorted")
+    assert sorted(d for d in os.listdir(f"{scratch}/sorted") if d.startswith("shape=")) == \
+        ["shape=horizontal", "shape=vertical"]
+    assert stored.count() == 5
+
+    moves = api.write_by_resolution(spark, root)
+    first = {r["source_path"]: r["status"] for r in
+             M.move_files(spark, moves, f"{scratch}/moves1", partitions=2).collect()}
+    # The two c.mkv share a target and are not moved; d.webm's target exists.
+    assert first == {f"{lib}/a.mkv": "ok", f"{lib}/b.mp4": "ok", f"{lib}/d.webm": "error"}
+    assert os.path.exists(f"{lib}/.sorted/horizontal/1080p/a.mkv") and not os.path.exists(f"{lib}/a.mkv")
+    assert os.path.exists(f"{lib}/.sorted/vertical/720p/b.mp4")
+    assert open(taken, encoding="utf-8").read() == "old" and os.path.exists(f"{lib}/d.webm")
+    assert os.path.exists(f"{lib}/c.mkv") and os.path.exists(f"{lib}/sub/c.mkv")
+
+    again = {r["source_path"]: r["status"] for r in
+             M.move_files(spark, moves, f"{scratch}/moves2", partitions=2).collect()}
+    assert again == first
+    assert open(f"{lib}/.sorted/horizontal/1080p/a.mkv", encoding="utf-8").read() == "a.mkv"
+
+
+def test_probe_tables_are_written_once_per_probe(spark, data_dir, scratch):
+    from reelhouse.jobs import catalog as CJ
+    from reelhouse.plans import probes as PR
+    from reelhouse.sources.tables import MediaTables
+
+    sf = os.path.join(data_dir, "sf0.001")
+    tracks, quarantine = CJ.write_probe_tables(spark, sf, f"{scratch}/tracks", f"{scratch}/quarantine")
+    probes = MediaTables(spark, sf).probes
+    assert tracks.count() == PR.ingest_probes(probes).count()
+    assert tracks.select("probe_id", "track_pos").distinct().count() == tracks.count()
+    assert quarantine.count() == PR.probe_quarantine(probes).count()
