@@ -49,9 +49,13 @@ def _book(t: MediaTables) -> P.PolicyBook:
     return _BOOKS[key]
 
 
-def _pending(t: MediaTables, files: DataFrame | None = None, book=None) -> DataFrame:
+def _pending(t: MediaTables, files: DataFrame | None = None, book=None,
+             stored: bool = True) -> DataFrame:
+    """The pending set; stored once (``materialize``) when the caller reads
+    it more than once, as the planning queries do."""
     files = files if files is not None else _files(t)
-    return materialize(PD.pending_files(files, t.libraries, book or _book(t)))
+    pending = PD.pending_files(files, t.libraries, book or _book(t))
+    return materialize(pending) if stored else pending
 
 
 def _tracks(t: MediaTables, files: DataFrame | None = None) -> DataFrame:
@@ -131,7 +135,7 @@ def skip_processed(spark, root):
 
 
 def pending_files(spark, root):
-    return _pending(_t(spark, root))
+    return _pending(_t(spark, root), stored=False)
 
 
 def folder_progress(spark, root):
@@ -160,14 +164,14 @@ def hidden_folder_media(spark, root):
 
 
 def review_sample(spark, root, k: int = 20, seed: int = 0):
-    return PD.review_sample(_pending(_t(spark, root)), k, seed)
+    return PD.review_sample(_pending(_t(spark, root), stored=False), k, seed)
 
 
 def target_collisions(spark, root):
     t = _t(spark, root)
     files = _files(t)
     book = _book(t)
-    return _target_collisions(_pending(t, files, book), files, book)
+    return _target_collisions(_pending(t, files, book, stored=False), files, book)
 
 
 # --- probes ------------------------------------------------------------------
@@ -213,7 +217,7 @@ def codec_inventory(spark, root):
 def unprobed_pending(spark, root):
     t = _t(spark, root)
     files = _files(t)
-    pending = _pending(t, files).select("path", "library_id")
+    pending = _pending(t, files, stored=False).select("path", "library_id")
     mtimes = files.select("path", "mtime")
     latest = PR.latest_probes(t.probes).select("path", "usable", "probed_at")
     reason = (F.when(F.col("usable").isNull(), "never").when(~F.col("usable"), "unusable")
@@ -421,7 +425,7 @@ def published_still_pending(spark, root):
     latest_scan = C.latest_scan_id(t.listing)
     scan_start = (t.listing.where(F.col("scan_id") == F.lit(latest_scan))
                   .agg(F.min("scanned_at")).first()[0])
-    pending = _pending(t, files).select("path").join(files.select("path", "mtime"), "path")
+    pending = _pending(t, files, stored=False).select("path").join(files.select("path", "mtime"), "path")
     ledger = _ledger_rows(t).select("path", "run_id", "published_at")
     hits = (pending.join(ledger, "path")
             .where((F.col("published_at") < F.lit(scan_start)) & (F.col("published_at") >= F.col("mtime"))))
