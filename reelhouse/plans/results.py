@@ -406,3 +406,47 @@ SELECT stage, codec_type, count(*) AS n, avg(dur) AS mean_s,
        max(dur) AS max_s
 FROM r GROUP BY stage, codec_type
 """
+
+PUBLISH_OUTPUTS_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM job_results),
+p AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY path, run_id
+                                 ORDER BY attempt DESC, result_id DESC) AS rn
+    FROM d WHERE stage = 'publish'
+  ) WHERE rn = 1 AND status = 'ok'
+),
+roots AS (
+  SELECT policy_id, rtrim(regexp_replace(root, '/+', '/', 'g'), '/') || '/' AS prefix FROM libraries
+),
+lib AS (
+  SELECT p.path, p.run_id, p.ended_at,
+         (SELECT r.policy_id FROM roots r
+          WHERE starts_with(regexp_replace(p.path, '/+', '/', 'g'), r.prefix)
+          ORDER BY length(r.prefix) DESC LIMIT 1) AS policy_id
+  FROM p
+),
+ext AS (
+  SELECT policy_id, policy_json ->> '$.output.extension' AS out_ext
+  FROM policies
+  WHERE json_valid(policy_json) AND json_type(policy_json, '$.output.extension') = 'VARCHAR'
+),
+named AS (
+  SELECT l.path, l.run_id, l.ended_at, e.out_ext,
+         regexp_extract(l.path, '(?s)^(.*/)', 1) AS folder,
+         substr(l.path, length(regexp_extract(l.path, '(?s)^(.*/)', 1)) + 1) AS file_name
+  FROM lib l LEFT JOIN ext e USING (policy_id)
+),
+parts AS (
+  SELECT *,
+         CASE WHEN contains(file_name, '.')
+              THEN left(file_name, length(file_name) - length(regexp_extract(file_name, '\.([^.]*)$', 1)) - 1)
+              ELSE file_name END AS stem,
+         CASE WHEN contains(file_name, '.') THEN regexp_extract(file_name, '\.([^.]*)$', 1)
+              ELSE '' END AS ext
+  FROM named
+)
+SELECT path, run_id, folder || stem || '.' || out_ext AS final_path,
+       folder || '.' || stem || '.' || ext AS archive_path, ended_at AS published_at
+FROM parts
+"""

@@ -18,7 +18,7 @@ CASES = {
     "dedup_results": results, "file_status": results, "run_summary": results,
     "error_breakdown": results, "worker_failure_rates": results, "gpu_busy_time": results,
     "stage_durations": results, "file_run_history": results, "resume_after_stop": results,
-    "retry_recovery": results,
+    "retry_recovery": results, "publish_outputs": results,
 }
 
 
