@@ -133,46 +133,29 @@ def latest_per_key(spark: SparkSession, base: str, keys) -> DataFrame:
 def file_status_stream(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Keep the per-run, per-file status table current as reports arrive.
 
-    Every batch appends its reports to a step log, recomputes the status of
-    the (run, file) pairs it touched from their logged steps and upserts
-    them: the new table version is the previous one without those keys plus
-    the recomputed rows. Versions are folders per batch id, so a replayed
-    batch rewrites its own version and the table never counts a report
-    twice.
+    A streaming aggregation by (run_id, path) keeps each file run's reports
+    in the state store (a handful of steps per file run). Each micro-batch
+    receives the file runs it changed, with all their reports, derives their
+    status with the batch ``file_status`` and appends it to an update log;
+    the current table is the latest row per key. A batch therefore costs in
+    proportion to the file runs it touched, and a report delivered twice is
+    counted once, since ``file_status`` keeps one row per result_id.
     """
-    steps_dir, status_dir = f"{paths.output}/steps", f"{paths.output}/status"
-    schema = SCHEMAS["job_results"].simpleString()[len("struct<"):-1].replace(":", " ")
+    results = (read_landing(spark, "job_results", paths.landing)
+               .withWatermark("logged_at", DEDUP_DELAY)
+               .dropDuplicates(["result_id", "logged_at"]))
+    step = F.struct("result_id", "stage", "codec_type", "attempt", "status", "error",
+                    "started_at", "ended_at")
+    runs = results.groupBy("run_id", "path").agg(F.collect_list(step).alias("steps"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(steps_dir, batch_id))
-        touched = batch.select("run_id", "path").distinct()
-        logged = _read_batches(spark, steps_dir, schema).where(F.col("batch") <= batch_id).drop("batch")
-        fresh = R.file_status(logged.join(touched, ["run_id", "path"], "left_semi")).drop("_start", "_end")
-        previous = _latest_version(spark, status_dir, before=batch_id)
-        if previous is not None:
-            fresh = previous.join(touched, ["run_id", "path"], "left_anti").unionByName(fresh)
-        fresh.write.mode("overwrite").parquet(_batch_dir(status_dir, batch_id))
-
-    run_available(read_landing(spark, "job_results", paths.landing).writeStream
+        steps = batch.select("run_id", "path", F.explode("steps").alias("s")).select("run_id", "path", "s.*")
+        (R.file_status(steps).drop("_start", "_end")
+         .write.mode("overwrite").parquet(_batch_dir(paths.output, batch_id)))
+
+    run_available(runs.writeStream.outputMode("update")
                   .option("checkpointLocation", paths.checkpoint).foreachBatch(write))
-    final = _latest_version(spark, status_dir)
-    if final is None:
-        raise ValueError("no results have landed")
-    return final
-
-
-def _latest_version(spark: SparkSession, base: str, before: int | None = None):
-    """The newest complete table version below ``base`` (a folder per
-    batch id), optionally the newest older than batch ``before``."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(base)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return None
-    ids = sorted(int(st.getPath().getName().split("=")[1]) for st in fs.listStatus(jvm_path)
-                 if st.getPath().getName().startswith("batch="))
-    if before is not None:
-        ids = [i for i in ids if i < before]
-    return spark.read.parquet(_batch_dir(base, ids[-1])) if ids else None
+    return latest_per_key(spark, paths.output, ["run_id", "path"])
 
 
 # ---------------------------------------------------------------------------
