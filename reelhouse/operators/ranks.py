@@ -23,11 +23,8 @@ def ranked_partitions(df: DataFrame, keys: list[str], value: str,
                       partitions: int | None = None) -> DataFrame:
     """``keys``, ``value``, ``_part`` and ``_row``: rows sorted by (keys,
     value) across partitions, ``_row`` increasing by one along each
-    partition. Stored once when a checkpoint folder is set, so the row ids
-    stay fixed for every later use and a lost executor recomputes from the
-    stored copy. Without one, a recomputation assigns the same ids: range
-    bounds are sampled with fixed seeds, and rows that sort equal are equal
-    in every column kept here."""
+    partition. Stored once, so the row ids stay fixed for every later use and
+    a lost executor recomputes from the stored copy."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (df.select(*keys, value)
                .repartitionByRange(n, *keys, value)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import cloudpickle
@@ -71,37 +72,40 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not value:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         value = jdir.get() if jdir.isDefined() else None
+    if not value and spark.sparkContext.master.split("[")[0] == "local":
+        # One process on one machine: every task sees its temporary folder.
+        value = tempfile.mkdtemp(prefix="reelhouse-checkpoint-")
+        spark.sparkContext.setCheckpointDir(value)
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
     return value.rstrip("/")
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    try:
-        checkpoint_root(spark)
-        return True
-    except RuntimeError:
-        return False
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the checkpoint folder and continue from there.
 
     Used for intermediate tables that several later steps read (the current
     file set, the pending set): their plans are computed once instead of
     once per use, and a lost executor recomputes from the stored copy, not
-    from the raw listing. Without a configured checkpoint folder the frame
-    is returned unchanged.
+    from the raw listing. On a cluster ``spark.checkpoint.dir`` has to be set.
     """
     spark = df.sparkSession
-    if not has_checkpoint_dir(spark):
-        return df
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh folder below the checkpoint root
+    and read back. Later steps start from the files: nothing is computed
+    twice, and a lost executor costs only its own tasks. The folder stays
+    until the owner of the checkpoint root clears it."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder name below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
