@@ -10,7 +10,9 @@ on nodes, so a passage copied a million times costs one comparison.
    which keeps the chance of agreement at the Jaccard similarity.
 2. Bins are read in bands; nodes that agree on a whole band share a bucket.
 3. A bucket proposes a star: one hub, chosen by a random priority, against
-   the other members. Proposed pairs are confirmed on the full shingle sets.
+   the other members. Pairs whose bins differ far too often are passed over
+   (one bit of each bin tells, with room for 4.5 standard deviations); the
+   others are confirmed on the full shingle sets.
 4. Stars can miss a link between two members that are both unlike the hub.
    Buckets whose members are not yet in one component therefore go through
    further rounds with more hubs each; a bucket with no more members than
@@ -25,6 +27,8 @@ chance of 3 in a million; more similar pairs, less often still.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -84,8 +88,8 @@ def fill_order(bins: int) -> np.ndarray:
     return np.random.default_rng(7).permuted(np.tile(np.arange(bins), (bins, 1)), axis=1)
 
 
-def bands_of(hashes: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Band keys of a sorted, non-empty set of hashes."""
+def bands_of(hashes: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Band keys of a sorted, non-empty set of hashes, and one bit of each bin."""
     bins = ((hashes >> np.uint64(32)) * np.uint64(BINS)) >> np.uint64(32)
     filled, first = np.unique(bins.astype(np.int64), return_index=True)
     sketch, full = np.zeros(BINS, np.uint64), np.zeros(BINS, bool)
@@ -98,7 +102,9 @@ def bands_of(hashes: np.ndarray, order: np.ndarray) -> np.ndarray:
     key = np.arange(1, BANDS + 1, dtype=np.uint64)
     for k in range(ROWS):
         key = mixed(key * ODD[1] + rows[:, k])
-    return key
+    bits = np.zeros(-(-BINS // 64) * 64, np.uint8)
+    bits[:BINS] = mixed(sketch + np.arange(BINS, dtype=np.uint64) * ODD[2]) & np.uint64(1)
+    return key, np.packbits(bits).view(np.uint64)
 
 
 def lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -109,10 +115,10 @@ def lists(arrays: list[np.ndarray]) -> pa.Array:
 
 def sketches(docs: DataFrame, words: int) -> DataFrame:
     """Per document: ``_id``, ``text_key``, ``n_shingles``, ``node`` (16-byte digest of the
-    set; null without words) and ``bands``."""
+    set; null without words), ``bands`` and ``signs`` (a bit of each bin)."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, order, none = WordHashes(), fill_order(BINS), np.empty(0, np.uint64)
+        known, order, none = WordHashes(), fill_order(BINS), (np.empty(0, np.uint64),) * 2
         for batch in batches:
             sizes, nodes, bands = [], [], []
             for text in batch.column(2):
@@ -121,11 +127,11 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
                 nodes.append(xxhash.xxh3_128_digest(hashes.tobytes()) if len(hashes) else None)
                 bands.append(bands_of(hashes, order) if len(hashes) else none)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), lists(bands)],
-                names=["_id", "text_key", "n_shingles", "node", "bands"])
+                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), *map(lists, zip(*bands))],
+                names=["_id", "text_key", "n_shingles", "node", "bands", "signs"])
 
     return docs.select("_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        sketch, "_id long, text_key long, n_shingles long, node binary, bands array<long>")
+        sketch, "_id long, text_key long, n_shingles long, node binary, bands array<long>, signs array<long>")
 
 
 def full_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
@@ -181,15 +187,19 @@ def proposals(members: DataFrame, hubs: int, turn: int, percent: int) -> DataFra
     """Pairs of members to compare. ``members`` has ``bucket``, ``node``,
     ``n`` (shingles), ``root`` and ``size`` (members of the bucket). Larger
     buckets get one hub for each of ``hubs`` random classes of members."""
-    hub = F.struct(F.xxhash64("node", F.lit(turn)).alias("priority"), "node", "n", "root")
+    hub = F.struct(F.xxhash64("node", F.lit(turn)).alias("priority"), "node", "n", "root", "signs")
     chosen = (members.where(F.col("size") > hubs)
               .groupBy("bucket", F.pmod(F.xxhash64("node", F.lit(-turn)), F.lit(hubs)))
-              .agg(F.min(hub).alias("hub")).select("bucket", "hub.node", "hub.n", "hub.root"))
+              .agg(F.min(hub).alias("hub")).select("bucket", "hub.node", "hub.n", "hub.root", "hub.signs"))
     if hubs > 1:
-        chosen = chosen.unionByName(members.where(F.col("size") <= hubs).select("bucket", "node", "n", "root"))
+        chosen = chosen.unionByName(members.where(F.col("size") <= hubs).select("bucket", "node", "n", "root", "signs"))
     h, m = chosen.alias("h"), members.alias("m")
     near_size = F.least("h.n", "m.n") * 100 >= F.greatest("h.n", "m.n") * percent
-    return (h.join(m, (F.col("h.bucket") == F.col("m.bucket")) & (F.col("h.root") != F.col("m.root")) & near_size)
+    unlike = (1 - percent / 100) / 2
+    most = BINS * unlike + 4.5 * (BINS * unlike * (1 - unlike)) ** 0.5
+    words = range(-(-BINS // 64))
+    near_sketch = reduce(add, [F.bit_count(F.get("h.signs", k).bitwiseXOR(F.get("m.signs", k))) for k in map(F.lit, words)]) <= most
+    return (h.join(m, (F.col("h.bucket") == F.col("m.bucket")) & (F.col("h.root") != F.col("m.root")) & near_size & near_sketch)
             .select(F.least("h.node", "m.node").alias("a"), F.greatest("h.node", "m.node").alias("b")).distinct())
 
 
@@ -208,8 +218,9 @@ def grouped(docs: DataFrame, id_col: str, text_col: str, words: int, percent: in
     docs = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).cast("string").alias("text"))
     rows = stored(sketches(docs, words), "sketches")
     nodes = (rows.where("node is not null").groupBy("node")
-             .agg(F.min("_id").alias("_id"), F.any_value("n_shingles").alias("n"), F.any_value("bands").alias("bands")))
-    banded = nodes.select("node", "_id", "n", F.explode("bands").alias("bucket"))
+             .agg(F.min("_id").alias("_id"), F.any_value("n_shingles").alias("n"), F.any_value("bands").alias("bands"),
+                  F.any_value("signs").alias("signs")))
+    banded = nodes.select("node", "_id", "n", "signs", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(banded.join(shared, "bucket"), "buckets")
     sets = stored(full_sets(docs, members.select("node", "_id").distinct(), words), "shingle-sets")
