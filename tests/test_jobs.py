@@ -7,6 +7,7 @@ import json
 import os
 import sys
 
+import pytest
 from pyspark import cloudpickle
 
 from reelhouse.jobs import media as M
@@ -179,3 +180,54 @@ def test_probe_tables_are_written_once_per_probe(spark, data_dir, scratch):
     assert tracks.count() == PR.ingest_probes(probes).count()
     assert tracks.select("probe_id", "track_pos").distinct().count() == tracks.count()
     assert quarantine.count() == PR.probe_quarantine(probes).count()
+
+
+def _plan(folder, name, final):
+    stem = name.rsplit(".", 1)[0]
+    return {"path": f"{folder}/{name}", "archive_path": f"{folder}/.{name}", "final_path": f"{folder}/{final}",
+            "merged_path": f"{folder}/{stem}__merged(R).mkv", "mux_mode": "mux", "mux_args": [f"{folder}/{stem}__merged(R).mkv"],
+            "tracks": [{"codec_type": "video", "stream_index": 0, "temp_path": f"{folder}/.{stem}__t.mkv",
+                        "args": [f"{folder}/.{stem}__t.mkv"]}]}
+
+
+class CountingEncoder:
+    """A made-up encoder that writes its last argument and counts its calls."""
+
+    calls = 0
+
+    def __call__(self, args, timeout):
+        self.calls += 1
+        with open(args[-1], "w", encoding="utf-8") as f:
+            f.write("encoded")
+        return 0, "", ""
+
+
+def test_an_occupied_target_is_left_alone(tmp_path):
+    folder, encoder = str(tmp_path), CountingEncoder()
+    for name in ("a.avi", "a.mkv"):
+        (tmp_path / name).write_text(name)
+    rows = M.run_file(_plan(folder, "a.avi", "a.mkv"), encoder, 1, "R", "w")
+    assert [(r["stage"], r["status"]) for r in rows] == [("publish", "error")]
+    assert encoder.calls == 0 and sorted(os.listdir(folder)) == ["a.avi", "a.mkv"]
+    assert (tmp_path / "a.mkv").read_text() == "a.mkv"
+
+
+def test_a_second_attempt_finds_the_file_published(tmp_path):
+    for name in ("a.avi", "b.mkv"):
+        folder, encoder = str(tmp_path / name[0]), CountingEncoder()
+        os.mkdir(folder)
+        (tmp_path / name[0] / name).write_text("original")
+        plan = _plan(folder, name, name[0] + ".mkv")
+        assert [r["status"] for r in M.run_file(plan, encoder, 1, "R", "w")] == ["ok"] * 3
+        before = sorted(os.listdir(folder))
+        assert before == sorted([f".{name}", name[0] + ".mkv"])
+        again = M.run_file(plan, encoder, 1, "R", "w")
+        assert [(r["stage"], r["status"]) for r in again] == [("publish", "ok")] and encoder.calls == 2
+        assert sorted(os.listdir(folder)) == before
+        assert (tmp_path / name[0] / f".{name}").read_text() == "original"
+
+
+def test_missing_root_fails_the_scan(spark, tmp_path):
+    libraries = spark.createDataFrame([(1, str(tmp_path / "unmounted"))], "library_id int, root string")
+    with pytest.raises(Exception, match="No such file"):
+        M.walk_library_roots(spark, libraries, 1, str(tmp_path / "walk"), partitions=1)
