@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Deepest object nesting that flattening unrolls. Deeper documents raise an
-# error instead of losing leaves silently.
-DEFAULT_MAX_DEPTH = 8
+# Stands behind a document while it is parsed; see ``parse_document``.
+_END = "end of document"
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
@@ -23,8 +22,13 @@ def _col(c) -> Column:
 
 
 def parse_document(text) -> Column:
-    """VARIANT of a JSON text, or null when it is not valid JSON."""
-    return F.try_parse_json(_col(text))
+    """VARIANT of a JSON text, or null when it is not valid JSON.
+
+    The parser stops at the end of a value and ignores what follows. As the
+    first of two array elements, a document with text behind it is invalid."""
+    both = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f', "{_END}"]')))
+    whole = F.try_variant_get(both, "$[1]", "string") == _END
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def as_object(v) -> Column:
@@ -76,7 +80,7 @@ ENTRIES = "array<struct<key:string,value:string>>"
 _NODES = "array<struct<key:string,value:variant,members:map<string,variant>>>"
 
 
-def _flatten_sql(source: str, max_depth: int) -> str:
+def _flatten_sql(source: str) -> str:
     """SQL text of ``flatten_entries`` over the VARIANT column ``source``.
 
     Written as one SQL expression so it is parsed in a single call; built
@@ -102,10 +106,10 @@ def _flatten_sql(source: str, max_depth: int) -> str:
               f"coalesce(try_variant_get(n.value, '$', 'string'), '')))")
     step = (f"(acc, lvl) -> CASE WHEN size(acc.nodes) = 0 THEN acc ELSE "
             f"named_struct('nodes', {children}, 'leaves', concat(acc.leaves, {leaves})) END")
-    finish = (f"acc -> CASE WHEN size(acc.nodes) > 0 THEN cast(raise_error("
-              f"'document nests objects deeper than {max_depth} levels') as {ENTRIES}) "
-              f"ELSE acc.leaves END")
-    flat = f"aggregate(sequence(0, {max_depth}), {start}, {step}, {finish})"
+    # No document nests objects deeper than it has opening braces.
+    text = f"to_json({source})"
+    levels = f"coalesce(length({text}) - length(replace({text}, '{{', '')), 0)"
+    flat = f"aggregate(sequence(0, {levels}), {start}, {step}, acc -> acc.leaves)"
     # Two leaves share a dotted key only when a member name holds a '.'; then
     # the last entry of each key is kept, in the order of last occurrence.
     # The flattened array is bound once as the lambda variable f.
@@ -116,7 +120,7 @@ def _flatten_sql(source: str, max_depth: int) -> str:
             f"ELSE {keep_last} END), 1)")
 
 
-def flatten_entries(source: str, max_depth: int = DEFAULT_MAX_DEPTH) -> Column:
+def flatten_entries(source: str) -> Column:
     """Every scalar leaf of the JSON object in column ``source`` reached
     through objects only, as array<struct<key, value>>.
 
@@ -126,20 +130,18 @@ def flatten_entries(source: str, max_depth: int = DEFAULT_MAX_DEPTH) -> Column:
     same dotted key (a member name that itself contains '.'), the later
     entry wins.
 
-    The object is walked breadth first by a fold over ``max_depth`` levels
-    whose accumulator carries the current level's nodes, so each level is
-    computed once; a document nesting objects deeper than ``max_depth``
-    fails the query rather than losing leaves.
+    The object is walked breadth first by a fold over as many levels as the
+    document can have. Its accumulator carries the current level's nodes, so
+    each level is computed once, and levels beyond the last cost nothing.
     """
-    return F.expr(_flatten_sql(f"`{source}`", max_depth))
+    return F.expr(_flatten_sql(f"`{source}`"))
 
 
-def flatten_map(source: str, max_depth: int = DEFAULT_MAX_DEPTH) -> Column:
+def flatten_map(source: str) -> Column:
     """``flatten_entries`` as map<string, string>."""
-    return F.map_from_entries(flatten_entries(source, max_depth))
+    return F.map_from_entries(flatten_entries(source))
 
 
-def with_flattened(df: DataFrame, source: str, out: str,
-                   max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+def with_flattened(df: DataFrame, source: str, out: str) -> DataFrame:
     """``df`` with column ``out`` = ``flatten_entries`` of column ``source``."""
-    return df.withColumn(out, flatten_entries(source, max_depth))
+    return df.withColumn(out, flatten_entries(source))

@@ -102,7 +102,7 @@ def latest_probes(probes: DataFrame) -> DataFrame:
         F.when(F.col("valid"), object_count(F.col("streams"))).alias("n_tracks"))
 
 
-def explode_tracks(probes: DataFrame, max_depth: int = J.DEFAULT_MAX_DEPTH) -> DataFrame:
+def explode_tracks(probes: DataFrame) -> DataFrame:
     """Tracks of each path's latest usable probe, with flattened attributes."""
     usable = latest_probe(probes).where("valid")
     t = F.col("_t")
@@ -110,7 +110,7 @@ def explode_tracks(probes: DataFrame, max_depth: int = J.DEFAULT_MAX_DEPTH) -> D
         "path", "track_pos", "_t",
         J.int_value(J.member(t, "index")).alias("stream_index"),
         J.string_value(J.member(t, "codec_type")).alias("codec_type"))
-    return (J.with_flattened(tracks, "_t", "_attrs", max_depth)
+    return (J.with_flattened(tracks, "_t", "_attrs")
             .select("path", "track_pos", "stream_index", "codec_type",
                     F.map_from_entries("_attrs").alias("attrs")))
 
