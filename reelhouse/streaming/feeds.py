@@ -138,15 +138,13 @@ def file_status_stream(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     receives the file runs it changed, with all their reports, derives their
     status with the batch ``file_status`` and appends it to an update log;
     the current table is the latest row per key. A batch therefore costs in
-    proportion to the file runs it touched, and a report delivered twice is
-    counted once, since ``file_status`` keeps one row per result_id.
+    proportion to the file runs it touched. Reports may arrive in any order
+    and however late: a copy equals the report that the state already holds.
     """
-    results = (read_landing(spark, "job_results", paths.landing)
-               .withWatermark("logged_at", DEDUP_DELAY)
-               .dropDuplicates(["result_id", "logged_at"]))
+    results = read_landing(spark, "job_results", paths.landing)
     step = F.struct("result_id", "stage", "codec_type", "attempt", "status", "error",
                     "started_at", "ended_at")
-    runs = results.groupBy("run_id", "path").agg(F.collect_list(step).alias("steps"))
+    runs = results.groupBy("run_id", "path").agg(F.collect_set(step).alias("steps"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         steps = batch.select("run_id", "path", F.explode("steps").alias("s")).select("run_id", "path", "s.*")
