@@ -202,8 +202,9 @@ CATALOG_COLUMNS = ["path", "library_id", "first_scan", "last_scan", "size_bytes"
 
 def scan_batch(listing: DataFrame, libraries: DataFrame) -> DataFrame:
     """One batch of listing rows (one or more scans) reduced to catalog rows."""
-    rows = one_per_path(entries(listing), ("scan_id", "path"))
-    latest = Window.partitionBy("path").orderBy(F.col("scan_id").desc())
+    # Versions are counted over all rows, conflicting ones of a scan included.
+    rows = entries(listing)
+    latest = Window.partitionBy("path").orderBy(F.col("scan_id").desc(), *version_order())
     per_path = (rows
                 .withColumn("first_scan", F.min("scan_id").over(Window.partitionBy("path")))
                 .withColumn("versions", F.collect_set(F.struct("size_bytes", "mtime"))

@@ -21,7 +21,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, StringType,
 
 from reelhouse.functions import jsondoc as J
 from reelhouse.functions.patterns import PatternSet, pattern_compiles
-from reelhouse.session import bounded_rows
+from reelhouse.session import bounded_rows, local_table
 
 ENTRY = "array<struct<key:string,value:string>>"
 
@@ -210,15 +210,15 @@ class PolicyBook:
                          .agg(F.collect_list(F.struct(*[f.name for f in RULE_SCHEMA.fields]))
                               .alias("rules")), "policy_id", "left"))
         rows = bounded_rows(summary)
-        self.validation = spark.createDataFrame(
-            [(r["policy_id"], r["valid"], r["reason"], r["n_rules"]) for r in rows], VALIDATION_SCHEMA)
-        self.extensions = spark.createDataFrame(
-            [(r["policy_id"], r["extensions"]) for r in rows if r["extensions"] is not None], EXT_SCHEMA)
-        self.out_exts = spark.createDataFrame(
-            [(r["policy_id"], r["out_ext"]) for r in rows if r["out_ext"] is not None], OUT_SCHEMA)
+        self.validation = local_table(
+            spark, [(r["policy_id"], r["valid"], r["reason"], r["n_rules"]) for r in rows], VALIDATION_SCHEMA)
+        self.extensions = local_table(
+            spark, [(r["policy_id"], r["extensions"]) for r in rows if r["extensions"] is not None], EXT_SCHEMA)
+        self.out_exts = local_table(
+            spark, [(r["policy_id"], r["out_ext"]) for r in rows if r["out_ext"] is not None], OUT_SCHEMA)
         self.valid_ids = {r["policy_id"] for r in rows if r["valid"]}
         rule_rows_ = [tuple(x) for r in rows if r["valid"] for x in (r["rules"] or [])]
-        self.all_rules = spark.createDataFrame(rule_rows_, RULE_SCHEMA)
+        self.all_rules = local_table(spark, rule_rows_, RULE_SCHEMA)
         self.patterns = PatternSet(e["value"] for r in rows if r["valid"] for x in (r["rules"] or [])
                                    for e in (x["prefer"] or []) + (x["copy_if"] or []))
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+import pyarrow as pa
 from pyspark import cloudpickle
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Settings every job in this package relies on. Timestamps in the tables are
 # UTC instants; AQE coalesces the many small shuffle partitions of planning
@@ -119,6 +121,13 @@ def bounded_rows(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> list:
     return rows
 
 
+def local_table(spark: SparkSession, rows: list[tuple], schema: StructType) -> DataFrame:
+    """A table of rows the driver holds. Made from Arrow data, its size is
+    known to the optimizer, which then plans joins with it as broadcasts."""
+    columns = {f.name: [r[i] for r in rows] for i, f in enumerate(schema.fields)}
+    return spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(schema)), schema)
+
+
 # Largest estimated size of a side that is broadcast on request.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 

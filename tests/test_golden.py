@@ -10,25 +10,26 @@ import pytest
 from reelhouse import api
 from tables import policy, probe_doc, ts, write_tables
 
-VIDEO_PREFER = {"tags": {"language": "^(jpn|und)$", "title": "(?i)^(?!.*comment).*$"}}
-AUDIO_PREFER = {"channels": "2", "tags": {"language": "^(jpn|und)$", "title": "(?i)^(?!.*comment).*$"}}
-VIDEO_RULE = {"codec_type": "video", "select_prefer": VIDEO_PREFER,
-              "copy_if": {"codec_name": "^(hevc)$", "pix_fmt": "^(yuv420p)$"},
-              "ffmpeg_parameter": {"c": "libx265", "crf": "24"}, "temp_file_extension": "mkv"}
-AUDIO_RULE = {"codec_type": "audio", "select_prefer": AUDIO_PREFER,
-              "select_priority": ["tags.title", "tags.language"],
-              "copy_if": {"codec_name": "^(aac|vorbis|opus)$"},
-              "ffmpeg_parameter": {"c": "libopus", "b": "128k"}, "temp_file_extension": "mka"}
-
-
-def audio(index, channels, lang, title=None, codec="flac"):
+# Recorded lectures, made up for these tests: the speaker's microphone wins
+# over the room's, in one of the two teaching languages.
+VIDEO_RULE = {"codec_type": "video", "select_prefer": {"tags": {"title": "(?i)slides"}},
+              "copy_if": {"codec_name": "^(av1|vp9)$", "pix_fmt": "^yuv420p$"},
+              "ffmpeg_parameter": {"c": "libsvtav1", "preset": "6"}, "temp_file_extension": "mkv"}
+AUDIO_RULE = {"codec_type": "audio",
+              "select_prefer": {"sample_rate": "^48000$", "tags": {"language": "^(deu|eng)$", "title": "(?i)speaker"}},
+              "select_priority": ["tags.language", "tags.title"],
+              "copy_if": {"codec_name": "^(flac|wavpack)$"},
+              "ffmpeg_parameter": {"c": "flac", "compression_level": "8"}, "temp_file_extension": "mka"}
+
+
+def audio(index, rate, lang, title=None, codec="pcm_s16le"):
     tags = {"language": lang}
     if title is not None:
         tags["title"] = title
-    return {"index": index, "codec_type": "audio", "codec_name": codec, "channels": channels, "tags": tags}
+    return {"index": index, "codec_type": "audio", "codec_name": codec, "sample_rate": rate, "tags": tags}
 
 
-def video(index, codec="hevc", pix_fmt="yuv420p", w=1920, h=1080):
+def video(index, codec="av1", pix_fmt="yuv420p", w=1920, h=1080):
     t = {"index": index, "codec_type": "video", "codec_name": codec, "coded_width": w, "coded_height": h}
     if codec is None:
         del t["codec_name"]
@@ -79,21 +80,23 @@ def selection_root(spark, tmp_path_factory):
     no_priority = dict(AUDIO_RULE)
     del no_priority["select_priority"]
     cases = {
-        "p1": [audio(0, 2, "jpn", "Commentary"), audio(1, 6, "eng", "Main")],
-        "p2": [audio(0, 2, "jpn"), audio(1, 6, "eng", "Main")],
-        "p3": [audio(0, 2, "jpn", "Main"), audio(1, 2, "und", "Main")],
-        "p4": [audio(0, 6, "jpn", "Main"), audio(1, 12, "jpn", "Main")],
-        "p5": [audio(0, 6, "eng", "COMMENT"), audio(1, 6, "fre")],
-        "q1": [audio(0, 2, "jpn", "Commentary"), audio(1, 6, "eng", "Main")],
-        # Copy decisions of the video rule.
-        "c1": [video(0, "hevc", "yuv420p")], "c2": [video(0, "hevc", "yuv420p10le")],
-        "c3": [video(0, "hevc", None)], "c4": [video(0, "h264", None)], "c5": [video(0, None, None)],
-        "e1": [video(0, "h264", "yuv420p")], "a1": [video(0, "hevc", "yuv420p")],
+        # The language outranks the title, and both outrank the sample rate.
+        "language": [audio(0, "44100", "deu", "Room"), audio(1, "48000", "fra", "Speaker")],
+        "both": [audio(0, "48000", "fra"), audio(1, "44100", "eng", "Speaker 2")],
+        "tie": [audio(0, "48000", "deu", "speaker A"), audio(1, "48000", "eng", "Speaker B")],
+        "rate": [audio(0, "44100", "deu", "Speaker"), audio(1, "48000", "deu", "Speaker")],
+        "nothing": [audio(0, "44100", "fra", "Hall"), audio(1, "96000", "ita")],
+        # Without priorities, only the number of matches counts.
+        "q_count": [audio(0, "44100", "deu", "Hall"), audio(1, "48000", "fra", "Speaker")],
+        # Copy decisions of the video rule; a missing attribute is no obstacle.
+        "fits": [video(0)], "other_format": [video(0, "av1", "gray")], "no_format": [video(0, "vp9", None)],
+        "other_codec": [video(0, "h264", None)], "no_codec": [video(0, None, None)],
+        "empty_rule": [video(0, "h264", "yuv420p")], "absent_rule": [video(0)],
         # Mux plans.
-        "m1": [video(0), audio(1, 2, "jpn", codec="aac")], "m2": [video(0)], "m3": [audio(0, 2, "jpn")],
-        "o1": [audio(0, 2, "jpn", codec="opus")],
+        "muxed": [video(0), audio(1, "48000", "deu", codec="flac")], "lone_video": [video(0)],
+        "lone_audio": [audio(0, "48000", "deu")], "ogg": [audio(0, "48000", "deu", codec="opus")],
     }
-    libs = [(1, "anime", "/a", 1, True), (2, "plain", "/q", 2, True), (3, "empty_copy", "/e", 3, True),
+    libs = [(1, "lectures", "/a", 1, True), (2, "plain", "/q", 2, True), (3, "empty_copy", "/e", 3, True),
             (4, "no_copy", "/n", 4, True), (5, "ogg", "/o", 5, True)]
     empty_copy = dict(VIDEO_RULE, copy_if={})
     no_copy = {k: v for k, v in VIDEO_RULE.items() if k != "copy_if"}
@@ -103,11 +106,10 @@ def selection_root(spark, tmp_path_factory):
             (3, policy(["mkv"], "mkv", [empty_copy])),
             (4, policy(["mkv"], "mkv", [no_copy])),
             (5, policy(["ogg"], "ogg", [ogg_rule]))]
-    prefix = {"q": "/q", "e": "/e", "a": "/n", "o": "/o"}
+    prefix = {"q_count": "/q", "empty_rule": "/e", "absent_rule": "/n", "ogg": "/o"}
     listing, probes = [], []
     for name, tracks in cases.items():
-        ext = "ogg" if name.startswith("o") else "mkv"
-        path = f"{prefix.get(name[0], '/a')}/{name}.{ext}"
+        path = f"{prefix.get(name, '/a')}/{name}.{'ogg' if name == 'ogg' else 'mkv'}"
         listing.append((path,))
         probes.append((path, probe_doc(*tracks)))
     listing.append(("/a/failed.mkv",))
@@ -122,48 +124,48 @@ def _by_path(df, *cols):
 def test_select_best_track(spark, selection_root):
     best = _by_path(api.select_best_track(spark, selection_root).where("codec_type = 'audio'"),
                     "stream_index")
-    assert best["p1"] == (1,) and best["p2"] == (1,) and best["p3"] == (0,)
-    assert best["p4"] == (1,) and best["p5"] == (0,) and best["q1"] == (0,)
+    expected = {"language": 0, "both": 1, "tie": 0, "rate": 1, "nothing": 0, "q_count": 1}
+    assert {k: best[k][0] for k in expected} == expected
 
 
 def test_score_tracks(spark, selection_root):
     rows = api.score_tracks(spark, selection_root).where("codec_type = 'audio'").collect()
-    scores = {(r["path"].rsplit("/", 1)[1][:2], r["stream_index"]): list(r["score"]) for r in rows}
-    assert scores[("p1", 0)] == [0, 1, 1] and scores[("p1", 1)] == [1, 0, 0]
-    assert scores[("p4", 0)] == [1, 1, 0] and scores[("p4", 1)] == [1, 1, 1]
-    assert scores[("q1", 0)] == [2] and scores[("q1", 1)] == [1]
+    scores = {(r["path"].rsplit("/", 1)[1].split(".")[0], r["stream_index"]): list(r["score"]) for r in rows}
+    assert scores["language", 0] == [1, 0, 0] and scores["language", 1] == [0, 1, 1]
+    assert scores["rate", 0] == [1, 1, 0] and scores["rate", 1] == [1, 1, 1]
+    assert scores["q_count", 0] == [1] and scores["q_count", 1] == [2]
 
 
 def test_decide_copy(spark, selection_root):
     action = _by_path(api.decide_copy(spark, selection_root).where("codec_type = 'video'"), "action")
-    assert action["c1"] == ("copy",) and action["c2"] == ("transcode",)
-    assert action["c3"] == ("copy",) and action["c4"] == ("transcode",) and action["c5"] == ("copy",)
-    assert action["e1"] == ("copy",) and action["a1"] == ("transcode",)
+    copied = {k for k, (a,) in action.items() if a == "copy"}
+    assert {"fits", "no_format", "no_codec", "empty_rule"} <= copied
+    assert not {"other_format", "other_codec", "absent_rule"} & copied
 
 
 def test_plan_mux_and_errors(spark, selection_root):
     plan = _by_path(api.plan_transcode_run(spark, selection_root, run_id="R"),
                     "mux_mode", "n_selected", "selected", "is_error")
-    assert plan["m1"] == ("mux", 2, "video:0:copy,audio:1:copy", False)
-    assert plan["m2"] == ("rename", 1, "video:0:copy", False)
-    assert plan["m3"] == ("mux", 1, "audio:0:transcode", False)
-    assert plan["o1"] == ("rename", 1, "audio:0:copy", False)
+    assert plan["muxed"] == ("mux", 2, "video:0:copy,audio:1:copy", False)
+    assert plan["lone_video"] == ("rename", 1, "video:0:copy", False)
+    assert plan["lone_audio"] == ("mux", 1, "audio:0:transcode", False)
+    assert plan["ogg"] == ("rename", 1, "audio:0:copy", False)
     assert plan["failed"] == ("none", 0, "", True)
     mux = {r["path"]: list(r["mux_args"]) for r in api.plan_mux(spark, selection_root, run_id="R").collect()}
-    assert mux["/a/m1.mkv"] == ["-hide_banner", "-loglevel", "warning", "-y",
-                                "-i", "/a/.m1__transcoding(R)__video.mkv",
-                                "-i", "/a/.m1__transcoding(R)__audio.mka",
-                                "-map", "0", "-map", "1", "-c:v", "copy", "-c:a", "copy", "-c:s", "copy",
-                                "/a/m1__merged(R).mkv"]
+    assert mux["/a/muxed.mkv"] == ["-hide_banner", "-loglevel", "warning", "-y",
+                                   "-i", "/a/.muxed__transcoding(R)__video.mkv",
+                                   "-i", "/a/.muxed__transcoding(R)__audio.mka",
+                                   "-map", "0", "-map", "1", "-c:v", "copy", "-c:a", "copy", "-c:s", "copy",
+                                   "/a/muxed__merged(R).mkv"]
 
 
 def test_transcode_args(spark, selection_root):
     args = {r["path"]: list(r["args"]) for r in
             api.transcode_args(spark, selection_root, run_id="R").where("codec_type = 'video'").collect()}
-    assert args["/a/c2.mkv"][-7:] == ["-map", "0:0", "-c:v", "libx265", "-crf:v", "24",
-                                      "/a/.c2__transcoding(R)__video.mkv"]
-    assert args["/a/c1.mkv"][-5:] == ["-map", "0:0", "-c:v", "copy", "/a/.c1__transcoding(R)__video.mkv"]
-    assert args["/a/c1.mkv"][:4] == ["-hide_banner", "-loglevel", "warning", "-y"]
+    assert args["/a/other_format.mkv"][-7:] == ["-map", "0:0", "-c:v", "libsvtav1", "-preset:v", "6",
+                                                "/a/.other_format__transcoding(R)__video.mkv"]
+    assert args["/a/fits.mkv"][-5:] == ["-map", "0:0", "-c:v", "copy", "/a/.fits__transcoding(R)__video.mkv"]
+    assert args["/a/fits.mkv"][:4] == ["-hide_banner", "-loglevel", "warning", "-y"]
 
 
 @pytest.fixture(scope="module")
@@ -197,15 +199,19 @@ def test_classification(spark, shapes_root):
 
 
 def test_flatten_json(spark, tmp_path):
+    deep = "bottom"
+    for _ in range(30):
+        deep = {"x": deep}
     doc = probe_doc({"index": 0, "codec_type": "video", "n": None, "ok": True, "r": 1.5,
-                     "tags": {"a": {"b": {"c": "deep"}}, "list": [1, {"x": 1}], "empty": {}},
+                     "tags": {"a": {"b": {"c": "deep"}}, "far": deep, "list": [1, {"x": 1}], "empty": {}},
                      "tags.title": "dotted"})
     root = write_tables(spark, str(tmp_path), libraries=[(1, "v", "/v", 1, True)],
                         policies=[(1, policy(["mkv"], "mkv", [VIDEO_RULE]))],
                         listing=[("/v/a.mkv",)], probes=[("/v/a.mkv", doc)])
     got = {r["key"]: r["value"] for r in api.flatten_json(spark, root).collect()}
     assert got == {"index": "0", "codec_type": "video", "n": "", "ok": "true", "r": "1.5",
-                   "tags.a.b.c": "deep", "tags.title": "dotted"}
+                   "tags.a.b.c": "deep", "tags.title": "dotted",
+                   ".".join(["tags.far", *"x" * 30]): "bottom"}
 
 
 def test_policy_validation(spark, tmp_path):
@@ -222,8 +228,26 @@ def test_policy_validation(spark, tmp_path):
         8: json.dumps({**good, "output": {"stream": [dict(AUDIO_RULE, select_priority=["a", "a"])],
                                           "extension": "mkv"}}),
         9: '{"input": {"extension": ["mkv"]}, "input": {"extension": ["mp4"]}}',
+        10: json.dumps(good) + " more", 11: json.dumps(good) * 2, 12: f"{json.dumps(good)}, {json.dumps(good)}",
     }
     root = write_tables(spark, str(tmp_path), policies=list(docs.items()))
     got = {r["policy_id"]: r["reason"] for r in api.policy_validation(spark, root).collect()}
     assert got == {1: None, 2: "parse", 3: "input.extension", 4: "output.extension",
-                   5: "output.stream", 6: "rule", 7: "pattern", 8: "priority", 9: "parse"}
+                   5: "output.stream", 6: "rule", 7: "pattern", 8: "priority", 9: "parse", 10: "parse", 11: "parse", 12: "parse"}
+
+
+def test_joins_with_policies_are_planned_as_broadcasts(spark, pending_root, selection_root):
+    """No large side is dealt out by library or by rule."""
+    for df in (api.pending_files(spark, pending_root), api.select_best_track(spark, selection_root)):
+        plan = df._jdf.queryExecution().sparkPlan().toString()
+        assert "SortMergeJoin [library_id" not in plan and "SortMergeJoin [policy_id" not in plan
+
+
+def test_catalog_counts_conflicting_rows_of_a_scan_as_versions(spark, tmp_path):
+    rows = [(1, ts(1), 1, "/v/a.mkv", "file", 5, ts(0)), (1, ts(1), 1, "/v/a.mkv", "file", 6, ts(0)),
+            (1, ts(1), 1, "/v/a.mkv", "file", 6, ts(0)), (2, ts(2), 1, "/v/a.mkv", "file", 7, ts(3)),
+            (1, ts(1), 1, "/v/b.mkv", "file", None, ts(0))]
+    root = write_tables(spark, str(tmp_path), libraries=[(1, "v", "/v", 1, True)], listing=rows)
+    got = {r["path"]: (r["first_scan"], r["last_scan"], r["size_bytes"], r["present"], r["n_versions"])
+           for r in api.catalog_upsert(spark, root).collect()}
+    assert got == {"/v/a.mkv": (1, 2, 7, True, 3), "/v/b.mkv": (1, 1, None, False, 1)}
