@@ -101,8 +101,8 @@ def library_readiness(files: DataFrame, libraries: DataFrame, book: P.PolicyBook
 
 def stale_merged_files(files: DataFrame, libraries: DataFrame, book: P.PolicyBook) -> DataFrame:
     """Leftover merged outputs: stems ending in '__merged(...)'."""
-    stale = (files.where(F.col("stem").rlike(r"__merged\(.*\)$"))
-             .withColumn("base_stem", F.regexp_extract("stem", r"^(.*)__merged\(", 1)))
+    stale = (files.where(F.col("stem").rlike(r"(?s)__merged\(.*\)\z"))
+             .withColumn("base_stem", F.regexp_extract("stem", r"(?s)^(.*)__merged\(", 1)))
     originals = files.select("folder", F.col("stem").alias("base_stem"), F.col("path").alias("_other"))
     present = (stale.join(originals, ["folder", "base_stem"])
                .where(F.col("_other") != F.col("path"))

@@ -211,21 +211,23 @@ def retry_recovery(statuses: DataFrame) -> DataFrame:
 
 
 def resume_after_stop(results: DataFrame) -> DataFrame:
-    """Files whose latest run did not publish, with the step that stopped them."""
+    """Files whose latest run did not publish, with the step that stopped them.
+    A publish that succeeded counts whatever was reported after it."""
+    done = (results.where((F.col("stage") == "publish") & (F.col("status") == "ok"))
+            .select("path", F.col("run_id").alias("last_run_id")).distinct())
     steps = kept_steps(results)
     latest = steps.withColumn("_last", F.max("run_id").over(Window.partitionBy("path"))) \
         .where(F.col("run_id") == F.col("_last"))
     fail_key = F.when(_failing(F.col("status")), _first_failure())
     agg = (latest.groupBy("path", "run_id")
-           .agg(F.count_if((F.col("stage") == "publish") & (F.col("status") == "ok")).alias("_pub_ok"),
-                F.min_by(F.struct("stage", "status", "error"), fail_key).alias("_f"),
+           .agg(F.min_by(F.struct("stage", "status", "error"), fail_key).alias("_f"),
                 F.count_if(_failing(F.col("status"))).alias("_n_fail")))
     stopped = F.col("_n_fail") > 0
-    return (agg.where(F.col("_pub_ok") == 0)
-            .select("path", F.col("run_id").alias("last_run_id"),
-                    F.when(stopped, F.col("_f.stage")).alias("stop_stage"),
-                    F.when(stopped, F.col("_f.status")).alias("stop_status"),
-                    F.when(stopped, F.col("_f.error")).alias("error")))
+    return (agg.select("path", F.col("run_id").alias("last_run_id"),
+                       F.when(stopped, F.col("_f.stage")).alias("stop_stage"),
+                       F.when(stopped, F.col("_f.status")).alias("stop_status"),
+                       F.when(stopped, F.col("_f.error")).alias("error"))
+            .join(done, ["path", "last_run_id"], "left_anti"))
 
 
 def publish_steps(results: DataFrame) -> DataFrame:

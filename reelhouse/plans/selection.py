@@ -156,7 +156,10 @@ class Selection:
 
 def pattern_stats(tracks: DataFrame, book: P.PolicyBook) -> DataFrame:
     """For each pattern of each rule (valid policies, all rules): how many
-    tracks of the rule's type carry the key, and how many values match."""
+    tracks of the rule's type carry the key, and how many values match.
+
+    Tracks are counted per value first, so that each distinct value, and not
+    each track, meets the patterns for its key."""
     sections = F.concat(
         F.transform(F.coalesce("prefer", F.array().cast(ENTRY)),
                     lambda e: F.struct(F.lit("select_prefer").alias("section"), e["key"].alias("key"),
@@ -167,13 +170,14 @@ def pattern_stats(tracks: DataFrame, book: P.PolicyBook) -> DataFrame:
     pats = (book.all_rules.select("policy_id", "rule_pos", "codec_type", F.explode(sections).alias("p"))
             .select("policy_id", "rule_pos", "codec_type", "p.section", "p.key", "p.pattern"))
     patterns = book.patterns
-    value = _attr(F.col("attrs"), F.col("key"))
-    counts = (tracks.select("codec_type", "attrs")
-              .join(small_side(pats), "codec_type")
+    values = (tracks.select("codec_type", F.explode("attrs").alias("key", "value"))
+              .where(F.col("value").isNotNull())
+              .join(small_side(pats.select("codec_type", "key").distinct()), ["codec_type", "key"], "left_semi")
+              .groupBy("codec_type", "key", "value").agg(F.count("*").alias("n")))
+    matched = F.coalesce(patterns.match(F.col("value"), F.col("pattern")), F.lit(False))
+    counts = (values.join(small_side(pats), ["codec_type", "key"])
               .groupBy("policy_id", "rule_pos", "section", "key")
-              .agg(F.count_if(value.isNotNull()).alias("n_with_key"),
-                   F.count_if(F.coalesce(patterns.match(value, F.col("pattern")), F.lit(False)))
-                   .alias("n_matched")))
+              .agg(F.sum("n").alias("n_with_key"), F.sum(F.when(matched, F.col("n"))).alias("n_matched")))
     return (pats.join(counts, ["policy_id", "rule_pos", "section", "key"], "left")
             .select("policy_id", "rule_pos", "section", "key", "pattern",
                     F.coalesce("n_with_key", F.lit(0)).cast("long").alias("n_with_key"),

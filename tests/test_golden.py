@@ -251,3 +251,32 @@ def test_catalog_counts_conflicting_rows_of_a_scan_as_versions(spark, tmp_path):
     got = {r["path"]: (r["first_scan"], r["last_scan"], r["size_bytes"], r["present"], r["n_versions"])
            for r in api.catalog_upsert(spark, root).collect()}
     assert got == {"/v/a.mkv": (1, 2, 7, True, 3), "/v/b.mkv": (1, 1, None, False, 1)}
+
+
+def test_match_value_counts_tracks_per_pattern(spark, selection_root):
+    """Against a plain search over the same tracks."""
+    import re
+
+    tracks = [(r["codec_type"], dict(r["attrs"])) for r in api.explode_tracks(spark, selection_root).collect()]
+    rows = api.match_value(spark, selection_root).collect()
+    assert {(r["section"], r["key"]) for r in rows} >= {("copy_if", "pix_fmt"), ("select_prefer", "tags.language")}
+    kinds = {"tags.title": None, "pix_fmt": "video", "sample_rate": "audio", "tags.language": "audio"}
+    for r in rows:
+        kind = kinds.get(r["key"]) or ("video" if "slides" in r["pattern"] or "av1" in r["pattern"] else "audio")
+        values = [attrs[r["key"]] for codec_type, attrs in tracks if codec_type == kind and r["key"] in attrs]
+        assert (r["n_with_key"], r["n_matched"]) == (len(values), sum(bool(re.search(r["pattern"], v)) for v in values))
+
+
+def test_leftovers_of_names_with_line_breaks(spark, tmp_path):
+    name = "/v/two\nlines__merged(x)__merged(R)"
+    root = write_tables(spark, str(tmp_path), libraries=[(1, "v", "/v", 1, True)],
+                        policies=[(1, policy(["mkv"], "mkv", [VIDEO_RULE]))], listing=[(name + ".mkv",), ("/v/a__merged(R).b.mkv",)])
+    assert [(r["path"], r["base_stem"]) for r in api.stale_merged_files(spark, root).collect()] == [
+        (name + ".mkv", "two\nlines__merged(x)")]
+
+
+def test_a_publish_is_not_redone_after_a_later_failure_report(spark, tmp_path):
+    def step(k, path, attempt, status):
+        return (k, "r1", path, "publish", None, None, attempt, status, None, ts(k), ts(k), "w", None, None, ts(k))
+    root = write_tables(spark, str(tmp_path), results=[step(1, "/v/a", 1, "ok"), step(2, "/v/a", 2, "error"), step(3, "/v/b", 1, "error")])
+    assert [(r["path"], r["stop_stage"]) for r in api.resume_after_stop(spark, root).collect()] == [("/v/b", "publish")]
