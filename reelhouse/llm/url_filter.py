@@ -49,20 +49,22 @@ def filter_words(keys: DataFrame, level: int, n_words: int) -> DataFrame:
 
 
 class BloomCascade:
-    """Exact membership of ``key`` for all keys of a known universe."""
+    """Exact membership of ``key`` for all keys of a known universe, once
+    ``complete``; it stays incomplete where a level would grow too large."""
 
-    def __init__(self, universe: DataFrame):
-        """``universe``: distinct ``key``, and whether it is ``listed``."""
+    def __init__(self, keys: DataFrame, max_level_bits: int = MAX_LEVEL_BITS):
+        """``keys``: distinct ``key``, and whether it is ``listed``."""
         self.levels: list[tuple[DataFrame, int]] = []
-        keys = stored(universe, "url-keys")
+        self.complete = False
         inside, outside = keys.where("listed").select("key"), keys.where("not listed").select("key")
         while n := inside.count():
             n_words = -(-n * BITS_PER_KEY // 64)
-            if n_words * 64 > MAX_LEVEL_BITS:
-                raise ValueError("list too long for a cascade")
+            if n_words * 64 > max_level_bits:
+                return
             self.levels.append((stored(filter_words(inside, len(self.levels), n_words), "bloom-level"), n_words))
             passed = stored(outside.where(self.passes(F.col("key"), len(self.levels) - 1)), "passed-keys")
             inside, outside = passed, inside
+        self.complete = True
 
     def passes(self, key: Column, level: int) -> Column:
         words, n_words = self.levels[level]
@@ -90,7 +92,7 @@ def rule_for(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def filtered_urls(pages: DataFrame, rules: dict[str, str], listed: Column, id_col: str = "page_id",
-                  url_col: str = "url") -> DataFrame:
+                  url_col: str = "url", max_level_bits: int = MAX_LEVEL_BITS) -> DataFrame:
     """Per page: ``page_id``, ``host``, ``path``, ``rule`` (the longest that
     fits, or null) and ``verdict``, "allow" or "block": the rule's, or else
     "block" for hosts on the list. ``listed`` says of a ``key`` (a host)
@@ -101,11 +103,16 @@ def filtered_urls(pages: DataFrame, rules: dict[str, str], listed: Column, id_co
     """
     host, path = host_and_path(F.col(url_col))
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), host.alias("host"), path.alias("path"))
-    universe = (rows.select(F.col("host").alias("key")).distinct()
-                .withColumn("listed", F.coalesce(listed, F.lit(False))))
-    cascade = BloomCascade(universe)
+    keys = stored(rows.select(F.col("host").alias("key")).distinct()
+                  .withColumn("listed", F.coalesce(listed, F.lit(False))), "url-keys")
+    cascade = BloomCascade(keys, max_level_bits)
+    if cascade.complete:
+        on_list = cascade.listed(F.col("host"))
+    else:
+        rows = rows.join(keys, F.col("host") == F.col("key"))
+        on_list = F.col("listed")
     rule = rule_for(F.col("host"), F.col("path"), rules)
-    by_list = F.when(cascade.listed(F.col("host")), "block").otherwise("allow")
+    by_list = F.when(on_list, "block").otherwise("allow")
     return (rows.withColumn("_rule", rule)
             .select("page_id", "host", "path", F.col("_rule.rule").alias("rule"),
                     F.coalesce("_rule.verdict", by_list).alias("verdict")))

@@ -35,6 +35,8 @@ def test_verdicts(spark):
     got = filtered_urls(pages, RULES, F.col("key").contains("bad")).collect()
     want = [(k % 290, *expected(u, {"bad"})) for k, u in enumerate(urls)] + [(None, *expected(urls[0], {"bad"}))]
     assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
+    joined = filtered_urls(pages, RULES, F.col("key").contains("bad"), max_level_bits=0).collect()
+    assert sorted(map(tuple, joined), key=repr) == sorted(want, key=repr)
     assert filtered_urls(pages.limit(0), RULES, F.lit(True)).collect() == []
 
 
@@ -43,4 +45,5 @@ def test_cascade_is_exact(spark, step):
     """All keys listed, some, or none but the first."""
     keys = spark.range(10_000).select(F.concat(F.lit("host"), "id").alias("key"), (F.col("id") % step == 0).alias("listed"))
     cascade = BloomCascade(keys)
+    assert cascade.complete
     assert keys.where(cascade.listed(F.col("key")) != F.col("listed")).count() == 0
