@@ -9,13 +9,13 @@ on nodes, so a passage copied a million times costs one comparison.
    the first filled bin on a random path of its own (optimal densification),
    which keeps the chance of agreement at the Jaccard similarity.
 2. Bins are read in bands; nodes that agree on a whole band share a bucket.
-3. A bucket proposes a star: one hub, chosen by a random priority, against
-   the other members. Pairs whose bins differ far too often are passed over
-   (one bit of each bin tells, with room for 4.5 standard deviations); the
-   others are confirmed on the full shingle sets.
+3. A bucket proposes a star: one hub against the other members. The hub is
+   the member that meets most others over all its buckets, as the original of
+   a family of edited copies does. Pairs that cannot be similar enough are
+   passed over (see ``alike``); the others are confirmed on the full sets.
 4. Stars can miss a link between two members that are both unlike the hub.
    Buckets whose members are not yet in one component therefore go through
-   further rounds with more hubs each; a bucket with no more members than
+   further rounds with more hubs each, chosen at random; a bucket with no more members than
    hubs compares all members of different components. Rounds end when every
    bucket is settled, so no proposed link is lost, and pairs within a group
    that is already connected are never made.
@@ -33,13 +33,14 @@ from operator import add
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.session import stored
 
 BANDS, ROWS = 42, 6
 BINS = BANDS * ROWS
+SIGN_WORDS, PARITY_WORDS = -(-BINS // 64), 16
 HUBS_FACTOR = 16
 
 LOWER_ASCII = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -89,7 +90,9 @@ def fill_order(bins: int) -> np.ndarray:
 
 
 def bands_of(hashes: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Band keys of a sorted, non-empty set of hashes, and one bit of each bin."""
+    """Band keys of a sorted, non-empty set of hashes, and its signs: one bit
+    of each bin, then for each of some classes of hashes whether the set holds
+    an odd number of them."""
     bins = ((hashes >> np.uint64(32)) * np.uint64(BINS)) >> np.uint64(32)
     filled, first = np.unique(bins.astype(np.int64), return_index=True)
     sketch, full = np.zeros(BINS, np.uint64), np.zeros(BINS, bool)
@@ -102,8 +105,10 @@ def bands_of(hashes: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndar
     key = np.arange(1, BANDS + 1, dtype=np.uint64)
     for k in range(ROWS):
         key = mixed(key * ODD[1] + rows[:, k])
-    bits = np.zeros(-(-BINS // 64) * 64, np.uint8)
+    bits = np.zeros((SIGN_WORDS + PARITY_WORDS) * 64, np.uint8)
     bits[:BINS] = mixed(sketch + np.arange(BINS, dtype=np.uint64) * ODD[2]) & np.uint64(1)
+    classes = (hashes % np.uint64(PARITY_WORDS * 64)).astype(np.int64)
+    bits[SIGN_WORDS * 64:] = np.bincount(classes, minlength=PARITY_WORDS * 64) & 1
     return key, np.packbits(bits).view(np.uint64)
 
 
@@ -115,7 +120,7 @@ def lists(arrays: list[np.ndarray]) -> pa.Array:
 
 def sketches(docs: DataFrame, words: int) -> DataFrame:
     """Per document: ``_id``, ``text_key``, ``n_shingles``, ``node`` (16-byte digest of the
-    set; null without words), ``bands`` and ``signs`` (a bit of each bin)."""
+    set; null without words), ``bands`` and ``signs``."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, order, none = WordHashes(), fill_order(BINS), (np.empty(0, np.uint64),) * 2
@@ -183,23 +188,41 @@ def components(edges: DataFrame) -> DataFrame:
     return roots.unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
 
 
+def alike(percent: int) -> Column:
+    """Whether rows ``h`` and ``m`` (``n``, ``signs``) may have the wanted similarity.
+
+    Sets of similarity p differ in at most (a + b) (1 - p) / (1 + p) hashes,
+    and each hash in which they differ changes one parity: this test never
+    errs, and tells most for sets of up to some 2,000 shingles. Of the bins'
+    bits, half of the share of unlike bins differs, give or take; there is
+    room for 4.5 standard deviations.
+    """
+    def differing(words: range) -> Column:
+        return reduce(add, [F.bit_count(F.get("h.signs", k).bitwiseXOR(F.get("m.signs", k))) for k in map(F.lit, words)])
+
+    unlike = (1 - percent / 100) / 2
+    near_size = F.least("h.n", "m.n") * 100 >= F.greatest("h.n", "m.n") * percent
+    near_parity = (differing(range(SIGN_WORDS, SIGN_WORDS + PARITY_WORDS)) * (100 + percent)
+                   <= (F.col("h.n") + F.col("m.n")) * (100 - percent))
+    near_bins = differing(range(SIGN_WORDS)) <= BINS * unlike + 4.5 * (BINS * unlike * (1 - unlike)) ** 0.5
+    return near_size & near_parity & near_bins
+
+
 def proposals(members: DataFrame, hubs: int, turn: int, percent: int) -> DataFrame:
     """Pairs of members to compare. ``members`` has ``bucket``, ``node``,
-    ``n`` (shingles), ``root`` and ``size`` (members of the bucket). Larger
-    buckets get one hub for each of ``hubs`` random classes of members."""
-    hub = F.struct(F.xxhash64("node", F.lit(turn)).alias("priority"), "node", "n", "root", "signs")
+    ``n`` (shingles), ``signs``, ``root``, ``met`` (members of all the node's
+    buckets) and ``size`` (members of this one). Larger buckets get one hub
+    for each of ``hubs`` random classes of members."""
+    priority = F.xxhash64("node", F.lit(turn))
+    hub = F.struct((-F.col("met") if hubs == 1 else priority).alias("first"), priority.alias("second"),
+                   "node", "n", "root", "signs")
     chosen = (members.where(F.col("size") > hubs)
               .groupBy("bucket", F.pmod(F.xxhash64("node", F.lit(-turn)), F.lit(hubs)))
               .agg(F.min(hub).alias("hub")).select("bucket", "hub.node", "hub.n", "hub.root", "hub.signs"))
     if hubs > 1:
         chosen = chosen.unionByName(members.where(F.col("size") <= hubs).select("bucket", "node", "n", "root", "signs"))
     h, m = chosen.alias("h"), members.alias("m")
-    near_size = F.least("h.n", "m.n") * 100 >= F.greatest("h.n", "m.n") * percent
-    unlike = (1 - percent / 100) / 2
-    most = BINS * unlike + 4.5 * (BINS * unlike * (1 - unlike)) ** 0.5
-    words = range(-(-BINS // 64))
-    near_sketch = reduce(add, [F.bit_count(F.get("h.signs", k).bitwiseXOR(F.get("m.signs", k))) for k in map(F.lit, words)]) <= most
-    return (h.join(m, (F.col("h.bucket") == F.col("m.bucket")) & (F.col("h.root") != F.col("m.root")) & near_size & near_sketch)
+    return (h.join(m, (F.col("h.bucket") == F.col("m.bucket")) & (F.col("h.root") != F.col("m.root")) & alike(percent))
             .select(F.least("h.node", "m.node").alias("a"), F.greatest("h.node", "m.node").alias("b")).distinct())
 
 
@@ -220,13 +243,16 @@ def grouped(docs: DataFrame, id_col: str, text_col: str, words: int, percent: in
     nodes = (rows.where("node is not null").groupBy("node")
              .agg(F.min("_id").alias("_id"), F.any_value("n_shingles").alias("n"), F.any_value("bands").alias("bands"),
                   F.any_value("signs").alias("signs")))
-    banded = nodes.select("node", "_id", "n", "signs", F.explode("bands").alias("bucket"))
+    nodes = stored(nodes, "nodes")
+    banded = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = stored(banded.join(shared, "bucket"), "buckets")
-    sets = stored(full_sets(docs, members.select("node", "_id").distinct(), words), "shingle-sets")
+    places = banded.join(shared, "bucket").groupBy("node").agg(
+        F.sum("size").alias("met"), F.collect_list(F.struct("bucket", "size")).alias("places"))
+    nodes = stored(nodes.drop("bands").join(places, "node"), "nodes-in-buckets")
+    sets = stored(full_sets(docs, nodes.select("node", "_id"), words), "shingle-sets")
 
     links, roots, hubs, turn = None, None, 1, 1
-    members = members.withColumn("root", F.col("node"))
+    members = nodes.select("node", "n", "signs", "met", F.col("node").alias("root"), F.inline("places"))
     while not members.isEmpty():
         found = stored(confirmed(proposals(members, hubs, turn, percent), sets, percent), "confirmed")
         links = found if links is None else links.unionByName(found)
