@@ -227,7 +227,11 @@ def proposals(members: DataFrame, hubs: int, turn: int, percent: int) -> DataFra
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets have the wanted similarity."""
+    """The pairs whose full sets have the wanted similarity. The pairs are
+    stored first: where they are few, their sets are picked without a shuffle
+    of all sets."""
+    pairs = stored(pairs, "pairs")
+    sets = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node", "left_semi")
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
     shared = F.size(F.array_intersect("sa", "sb"))
