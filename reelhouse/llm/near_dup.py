@@ -36,7 +36,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.session import stored
+from reelhouse.session import small_side, stored
 
 BANDS, ROWS = 42, 6
 BINS = BANDS * ROWS
@@ -153,7 +153,8 @@ def full_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
                     [pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()), lists(sets)],
                     names=["node", "shingles"])
 
-    texts = docs.alias("d").join(nodes.alias("n"), F.expr("d._id <=> n._id"), "left_semi").select("text")
+    # The texts stay where they are as long as the list of nodes is small.
+    texts = docs.alias("d").join(small_side(nodes.select("_id")).alias("n"), F.expr("d._id <=> n._id"), "left_semi").select("text")
     found = texts.mapInArrow(expand, "node binary, shingles array<long>")
     # A repeated id brings other texts along: keep wanted nodes, once each.
     return (found.join(nodes.select("node"), "node", "left_semi")
