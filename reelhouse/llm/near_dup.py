@@ -210,7 +210,7 @@ def alike(percent: int) -> Column:
 
 
 def proposals(members: DataFrame, hubs: int, turn: int, percent: int) -> DataFrame:
-    """Pairs of members to compare. ``members`` has ``bucket``, ``node``,
+    """Pairs to compare (``hub``, ``member``), each once. ``members`` has ``bucket``, ``node``,
     ``n`` (shingles), ``signs``, ``root``, ``met`` (members of all the node's
     buckets) and ``size`` (members of this one). Larger buckets get one hub
     for each of ``hubs`` random classes of members."""
@@ -224,20 +224,29 @@ def proposals(members: DataFrame, hubs: int, turn: int, percent: int) -> DataFra
         chosen = chosen.unionByName(members.where(F.col("size") <= hubs).select("bucket", "node", "n", "root", "signs"))
     h, m = chosen.alias("h"), members.alias("m")
     return (h.join(m, (F.col("h.bucket") == F.col("m.bucket")) & (F.col("h.root") != F.col("m.root")) & alike(percent))
-            .select(F.least("h.node", "m.node").alias("a"), F.greatest("h.node", "m.node").alias("b")).distinct())
+            .groupBy(F.least("h.node", "m.node").alias("a"), F.greatest("h.node", "m.node").alias("b"))
+            .agg(F.any_value("h.node").alias("hub"))
+            .select("hub", F.when(F.col("hub") == F.col("a"), F.col("b")).otherwise(F.col("a")).alias("member")))
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets have the wanted similarity. The pairs are
-    stored first: where they are few, their sets are picked without a shuffle
-    of all sets."""
+def confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
+    """The links (``a``, ``b``) among ``pairs``: those whose full sets have
+    the wanted similarity. Only the sets of paired nodes are built.
+
+    Members get their sets first. All pairs of one hub then meet as wide
+    rows, which adaptive execution sees and splits where a hub has very many.
+    """
     pairs = stored(pairs, "pairs")
-    sets = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node", "left_semi")
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
-    shared = F.size(F.array_intersect("sa", "sb"))
-    return (pairs.join(left, "a").join(right, "b")
-            .where(shared * 100 >= (F.size("sa") + F.size("sb") - shared) * percent).select("a", "b"))
+    paired = pairs.select(F.explode(F.array("hub", "member")).alias("node"))
+    named = stored(nodes.select("node", "_id").join(paired, "node", "left_semi"), "paired-nodes")
+    sets = stored(full_sets(docs, named, words), "shingle-sets")
+    of_members = sets.select(F.col("node").alias("member"), F.col("shingles").alias("sm")).join(small_side(pairs), "member")
+    of_hubs = (sets.join(pairs.select(F.col("hub").alias("node")), "node", "left_semi")
+               .select(F.col("node").alias("hub"), F.col("shingles").alias("sh")))
+    shared = F.size(F.array_intersect("sh", "sm"))
+    return (of_members.join(of_hubs, "hub")
+            .where(shared * 100 >= (F.size("sh") + F.size("sm") - shared) * percent)
+            .select(F.col("hub").alias("a"), F.col("member").alias("b")))
 
 
 def grouped(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
@@ -254,19 +263,17 @@ def grouped(docs: DataFrame, id_col: str, text_col: str, words: int, percent: in
     places = banded.join(shared, "bucket").groupBy("node").agg(
         F.sum("size").alias("met"), F.collect_list(F.struct("bucket", "size")).alias("places"))
     nodes = stored(nodes.drop("bands").join(places, "node"), "nodes-in-buckets")
-    sets = stored(full_sets(docs, nodes.select("node", "_id"), words), "shingle-sets")
 
     links, roots, hubs, turn = None, None, 1, 1
     members = nodes.select("node", "n", "signs", "met", F.col("node").alias("root"), F.inline("places"))
     while not members.isEmpty():
-        found = stored(confirmed(proposals(members, hubs, turn, percent), sets, percent), "confirmed")
-        links = found if links is None else links.unionByName(found)
-        done = members.where(F.col("size") <= hubs).select("bucket").distinct() if hubs > 1 else None
-        roots = stored(components(links), "roots")
-        links = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
-        members = (members.drop("root").join(roots, "node", "left")
-                   .withColumn("root", F.coalesce("root", "node")))
-        if done is not None:
+        found = stored(confirmed(proposals(members, hubs, turn, percent), docs, nodes, words, percent), "confirmed")
+        if not found.isEmpty():
+            roots = stored(components(found if links is None else links.unionByName(found)), "roots")
+            links = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+            members = (members.drop("root").join(roots, "node", "left")
+                       .withColumn("root", F.coalesce("root", "node")))
+        if hubs > 1:
             members = members.where(F.col("size") > hubs)
         open_buckets = (members.groupBy("bucket").agg(F.min("root").alias("lo"), F.max("root").alias("hi"))
                         .where("lo != hi").select("bucket"))
