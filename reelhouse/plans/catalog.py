@@ -131,27 +131,27 @@ def scan_sequence(listing: DataFrame) -> DataFrame:
 
 
 def listing_changes(listing: DataFrame) -> DataFrame:
-    """Files added, removed or modified between consecutive scans."""
+    """Files added, removed or modified between consecutive scans.
+
+    Each path's scans are read in order once: a row is new where the path was
+    missing from the scan before, and gone where the next scan lacks it.
+    """
     rows = one_per_path(entries(listing), ("scan_id", "path")).select(
         "scan_id", "path", "size_bytes", "mtime")
-    seq = small_side(scan_sequence(listing))
-    later = rows.join(seq.select("scan_id", "prev_scan_id"), "scan_id").where(
-        F.col("prev_scan_id").isNotNull())
-    earlier = (rows.join(seq.select("scan_id", "next_scan_id"), "scan_id")
-               .where(F.col("next_scan_id").isNotNull())
-               .select(F.col("next_scan_id").alias("scan_id"), "path",
-                       F.col("size_bytes").alias("old_size"), F.col("mtime").alias("old_mtime")))
-    both = later.drop("prev_scan_id").join(earlier, ["scan_id", "path"], "full")
-    change = (F.when(F.col("old_mtime").isNull(), "added")
-              .when(F.col("mtime").isNull(), "removed")
-              .when(~F.col("size_bytes").eqNullSafe(F.col("old_size"))
-                    | ~F.col("mtime").eqNullSafe(F.col("old_mtime")), "modified"))
-    return (both.withColumn("change", change).where(F.col("change").isNotNull())
-            .select("scan_id", "path", "change",
-                    F.when(F.col("change") == "removed", F.col("old_size"))
-                     .otherwise(F.col("size_bytes")).alias("size_bytes"),
-                    F.when(F.col("change") == "removed", F.col("old_mtime"))
-                     .otherwise(F.col("mtime")).alias("mtime")))
+    by_path = Window.partitionBy("path").orderBy("scan_id")
+    seen = (rows.join(small_side(scan_sequence(listing)), "scan_id")
+            .withColumn("old", F.lag(F.struct("scan_id", "size_bytes", "mtime")).over(by_path))
+            .withColumn("later_scan", F.lead("scan_id").over(by_path)))
+    was_there = F.col("old.scan_id").eqNullSafe(F.col("prev_scan_id"))
+    same = F.col("size_bytes").eqNullSafe(F.col("old.size_bytes")) & F.col("mtime").eqNullSafe(F.col("old.mtime"))
+    arrival = F.when(~was_there, "added").when(~same, "modified")
+    gone = F.when(~F.col("later_scan").eqNullSafe(F.col("next_scan_id")), "removed")
+    events = F.array(F.struct("scan_id", F.when(F.col("prev_scan_id").isNotNull(), arrival).alias("change")),
+                     F.struct(F.col("next_scan_id").alias("scan_id"),
+                              F.when(F.col("next_scan_id").isNotNull(), gone).alias("change")))
+    return (seen.select("path", "size_bytes", "mtime", F.explode(events).alias("e"))
+            .where("e.change is not null")
+            .select("e.scan_id", "path", "e.change", "size_bytes", "mtime"))
 
 
 def listing_quality(listing: DataFrame) -> DataFrame:

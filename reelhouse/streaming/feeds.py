@@ -162,22 +162,27 @@ def file_status_stream(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 def probe_ingest_stream(spark: SparkSession, paths: StreamPaths) -> tuple[DataFrame, DataFrame]:
     """Append tracks of valid probes exactly once per probe and quarantine
-    the rest. Returns (tracks, quarantine) as read back from the sinks."""
+    the rest. Returns (tracks, quarantine) as read back from the sinks;
+    ``is_latest`` marks quarantined probes that are their path's latest."""
     probes = (read_landing(spark, "probes", paths.landing)
               .withWatermark("probed_at", DEDUP_DELAY)
               .dropDuplicates(["probe_id", "probed_at"]))
-    tracks_dir, bad_dir = f"{paths.output}/tracks", f"{paths.output}/quarantine"
+    tracks_dir, bad_dir, newest_dir = (f"{paths.output}/{name}" for name in ("tracks", "quarantine", "newest"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         PR.ingest_probes(batch).write.mode("overwrite").parquet(_batch_dir(tracks_dir, batch_id))
         (PR.with_streams(batch).where(F.col("reason").isNotNull())
          .select("probe_id", "path", "probed_at", "reason")
          .write.mode("overwrite").parquet(_batch_dir(bad_dir, batch_id)))
+        (batch.groupBy("path").agg(F.max(F.struct("probed_at", "probe_id")).alias("newest"))
+         .write.mode("overwrite").parquet(_batch_dir(newest_dir, batch_id)))
 
     run_available(probes.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write))
     tracks = spark.read.option("basePath", tracks_dir).parquet(tracks_dir).drop("batch")
     bad = spark.read.option("basePath", bad_dir).parquet(bad_dir).drop("batch")
-    return tracks, bad
+    newest = spark.read.option("basePath", newest_dir).parquet(newest_dir).groupBy("path").agg(F.max("newest").alias("newest"))
+    latest = newest.select(F.col("newest.probe_id").alias("probe_id"), F.lit(True).alias("is_latest"))
+    return tracks, bad.join(latest, "probe_id", "left").withColumn("is_latest", F.coalesce("is_latest", F.lit(False)))
 
 
 # ---------------------------------------------------------------------------
