@@ -3,8 +3,10 @@
 Documents are counted in cells of source, language and topic. The cells'
 token weights are raked: scaled so that the shares of the sources are right,
 then those of the languages, then of the topics, and again until all hold
-together. A document is then sampled with its cell's weight per token. Only
-the small table of cells takes part in the fitting.
+together. A document is then sampled in proportion to its cell's weight per
+token, so that the sample holds a stated share of all tokens. Cells too small
+for their part are kept whole, and the others make up for them. Only the small
+table of cells takes part in the fitting.
 """
 
 from __future__ import annotations
@@ -66,15 +68,32 @@ def raked(cells: DataFrame, tolerance: float = 1e-3, max_rounds: int = 60) -> Da
     return cells
 
 
+def scale_for(cells: DataFrame, wanted: float) -> float:
+    """The factor for the cells' weights at which they give ``wanted`` tokens,
+    none of them more than it holds."""
+    scale = 0.0
+    while True:
+        # Each look finds the cells that the last factor exhausts; there are
+        # only ever more of them, so this ends.
+        whole = F.col("weight") * F.lit(scale) >= F.col("tokens")
+        held, left = cells.agg(F.sum(F.when(whole, F.col("tokens"))), F.sum(F.when(~whole, F.col("weight")))).first()
+        better = (wanted - (held or 0)) / left if left else scale
+        if better <= scale * (1 + 1e-9):
+            return scale
+        scale = better
+
+
 def calibrated(docs: DataFrame, topic: Column | None = None, temper: float = 0.8,
                targets: Mapping[str, Mapping[str, float]] | None = None, seed: int = 0,
-               id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+               id_col: str = "doc_id", text_col: str = "text", share: float = 0.5) -> DataFrame:
     """``docs`` with a struct ``mix``: ``topic``, ``tokens`` (estimated from
     the text's length), ``probability`` and ``sampled``.
 
-    A document's probability is its cell's raked weight per token, scaled so
-    that the largest is one: no document is wanted more than once and all
-    targets keep their proportions. The draw depends on the seed, the id and
+    The sample is expected to hold ``share`` of all tokens in cells with a
+    target above zero; the smaller it is, the closer the targets are met. A
+    document's probability is its cell's raked weight per token, scaled to that
+    size and at most one: a cell with fewer tokens than its part is kept whole,
+    and the others keep their proportions. The draw depends on the seed, the id and
     the text only. Null categories are categories of their own; null and empty
     texts hold no tokens and are left out of the mix.
     """
@@ -85,9 +104,11 @@ def calibrated(docs: DataFrame, topic: Column | None = None, temper: float = 0.8
                        F.xxhash64(F.lit(seed), F.col(id_col), text).alias("draw"))
     cells = stored(rows.where("tokens > 0").groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "mix-cells")
     cells = raked(with_targets(cells, temper, targets or {}))
-    rate = F.col("weight") / F.col("tokens")
-    top = cells.agg(F.max(rate)).first()[0] or 1.0
-    rates = cells.select(*[F.col(n).alias(f"_{n}") for n in MARGINS], (rate / F.lit(top)).alias("probability"))
+    cells = cells.where("weight > 0")
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    scale = scale_for(cells, share * total)
+    rates = cells.select(*[F.col(n).alias(f"_{n}") for n in MARGINS],
+                         F.least(F.lit(1.0), F.col("weight") * F.lit(scale) / F.col("tokens")).alias("probability"))
     same = [F.col(n).eqNullSafe(F.col(f"_{n}")) for n in MARGINS]
     chance = F.when(F.col("tokens") > 0, F.coalesce("probability", F.lit(0.0))).otherwise(0.0)
     unit = F.pmod("draw", F.lit(1 << 53)) / F.lit(float(1 << 53))

@@ -23,8 +23,13 @@ def test_equals_numpy_raking(documents):
         weights *= (np.array([.5, .5]) / weights.sum(axis=(0, 2)))[None, :, None]
         weights *= (topic / topic.sum() / weights.sum(axis=(0, 1)))[None, None, :]
     rates = weights / counts
+    # The scale at which the cells, none more than whole, give half of all tokens.
+    low, high = 0.0, 1 / rates.min()
+    for _ in range(100):
+        scale = (low + high) / 2
+        low, high = (scale, high) if (counts * np.minimum(scale * rates, 1)).sum() < counts.sum() / 2 else (low, scale)
     for r in got:
-        want = rates[int(r.source[1]), int(r.lang[1]), int(r.t)] / rates.max()
+        want = min(scale * rates[int(r.source[1]), int(r.lang[1]), int(r.t)], 1)
         assert r.mix.probability == pytest.approx(want, rel=0.01)
 
 
@@ -37,6 +42,16 @@ def test_sample_meets_the_targets(documents):
     assert len(shares) == 7 and np.abs(shares - 1 / 7).max() < 0.02
 
 
+def test_a_rare_category_does_not_shrink_the_sample(documents):
+    """One short text with a source and language of its own is kept whole; the rest still gives its half."""
+    rows = [(k, "some text " * 10, f"s{k % 3}", "en") for k in range(4000)]
+    got = calibrated(documents([*rows, (-1, "a rare text", "rare", "xx")])).select("doc_id", "mix.*").collect()
+    expected = sum(r.probability * r.tokens for r in got)
+    assert expected == pytest.approx(sum(r.tokens for r in got) / 2, rel=0.001)
+    assert [r.probability for r in got if r.doc_id == -1] == [1.0]
+    assert sum(r.sampled for r in got) > 1800
+
+
 def test_odd_rows(documents):
     docs = documents([(1, None), (2, ""), (3, "text", None, None), (None, "text"), (4, "text"), (4, "text")]).selectExpr(
         "*", "1 as tokens", "2 as topic", "3 as probability", "4 as doc")
