@@ -1,11 +1,12 @@
 """Approximate nearest neighbours by cross-polytope hashing.
 
-A table turns all unit vectors by a pseudo-random rotation, made of sign
-flips and fast Hadamard transforms, and files each under the signed axis it
-lies nearest to. A query looks under the axes nearest to itself, not just
-the first, and ranks what it finds by the exact inner product. Vectors of
-different lengths get one more component that makes all equally long, so
-that the smallest angle stands for the largest inner product.
+A table turns all vectors by a pseudo-random rotation, made of sign flips
+and fast Hadamard transforms, and files each under the signed axis it lies
+nearest to. A query looks under the axes nearest to itself, not just the
+first, and ranks what it finds by the exact inner product. Only directions
+count in a table, while longer vectors have large products at wide angles
+too. Vectors well beyond the usual length thus have tables of their own,
+where a query looks under more axes.
 
 Equal vectors are searched and found as one. Buckets are compared in blocks
 of bounded size, so a crowded bucket is spread over many tasks.
@@ -14,15 +15,20 @@ of bounded size, so a crowded bucket is spread over many tasks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.session import stored
 
 BLOCK = 8192
+# Three quarters of the vectors are at most of the usual length. Those over 1.1
+# times as long are looked for under twice as many axes, those over 1.6 times
+# under all.
+USUAL, LONG, LONGEST = 0.75, 1.1, 1.6
 
 
 def rotated(vectors: np.ndarray, table: int) -> np.ndarray:
@@ -50,18 +56,15 @@ def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
 
 
-def filed(vectors: DataFrame, tables: int, probes: int | None, even_out: float | None) -> DataFrame:
+def filed(vectors: DataFrame, tables: range, probes: int | None) -> DataFrame:
     """``key``, ``low``, ``embedding`` with ``table`` and ``axis``, once for
-    each of ``probes`` axes in each table. ``even_out``: the length to bring
-    the vectors to by one more component; 0 adds it empty, as for queries."""
+    each of ``probes`` axes in each table."""
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
                 x = matrix(part.column(2))
-                if even_out is not None:
-                    x = np.column_stack([x, np.sqrt(np.maximum(even_out ** 2 - (x ** 2).sum(axis=1), 0))])
-                for table in range(tables):
+                for table in tables:
                     found = axes(x, table, probes)
                     row = pa.array(np.repeat(np.arange(len(x)), found.shape[1]))
                     yield pa.RecordBatch.from_arrays(
@@ -81,12 +84,12 @@ def in_blocks(rows: DataFrame, sizes: DataFrame, own: str, other: str) -> DataFr
             .select("table", "axis", "row_block", "query_block", "key", "low", "embedding"))
 
 
-def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int, tables: int,
-                    probes: int | None, longest: float | None) -> DataFrame:
+def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int,
+                    searches: list[tuple[Column, range, int | None]]) -> DataFrame:
     """``query``, ``key`` and ``score`` of the ``k`` nearest found vectors.
-    ``longest``: the length of the longest, if they differ in length."""
-    rows = filed(vectors, tables, 1, longest)
-    asked = filed(queries, tables, probes, None if longest is None else 0.0)
+    ``searches``: which vectors to file in which tables, and the axes to probe there."""
+    rows = reduce(DataFrame.unionByName, [filed(vectors.where(part), tables, 1) for part, tables, _ in searches])
+    asked = reduce(DataFrame.unionByName, [filed(queries, tables, probes) for _, tables, probes in searches])
     rows, asked = stored(rows, "filed-vectors"), stored(asked, "filed-queries")
 
     def blocks(side: DataFrame, name: str) -> DataFrame:
@@ -147,7 +150,8 @@ def nearest_neighbours(embeddings: DataFrame, is_query, k: int = 20, tables: int
     no part, nor does a row without id; a repeated row counts once, and a
     query never finds its own id. More ``tables`` or ``probes`` (signed axes
     looked up in each, of twice the dimension's next power of two) find more
-    of the true neighbours and compare more vectors.
+    of the true neighbours and compare more vectors. Vectors much longer than
+    most are looked for more widely.
     """
     vector = F.col(vector_col).cast("array<float>")
     sound = ~F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists(vector, lambda x: x != 0)
@@ -159,16 +163,20 @@ def nearest_neighbours(embeddings: DataFrame, is_query, k: int = 20, tables: int
     vectors = stored(rows.groupBy("key").agg(F.min("vec_id").alias("low"), F.any_value("embedding").alias("embedding")),
                      "distinct-vectors")
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
-    shortest, longest = vectors.agg(F.min(length), F.max(length)).first()
-    even_out = longest if longest and shortest < 0.999 * longest else None
+    usual, longest = vectors.agg(F.percentile_approx(length, USUAL, 10_000), F.max(length)).first()
+    searches = [(F.lit(True), range(tables), probes)]
+    if longest and longest > LONG * usual:
+        searches = [(length <= LONG * usual, range(tables), probes),
+                    ((length > LONG * usual) & (length <= LONGEST * usual), range(tables, 2 * tables), 2 * probes),
+                    (length > LONGEST * usual, range(2 * tables, 2 * tables + 1), None)]
     asked = stored(members.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("key").alias("query")), "queries")
     queries = vectors.join(asked.select(F.col("query").alias("key")).distinct(), "key", "left_semi")
-    found = stored(nearest_vectors(queries, vectors, k + 1, tables, probes, even_out), "nearest-vectors")
+    found = stored(nearest_vectors(queries, vectors, k + 1, searches), "nearest-vectors")
     # Where the probed buckets hold too few vectors, all of them are searched.
     full = found.groupBy(F.col("query").alias("key")).agg(F.count("*").alias("n")).where(F.col("n") > k)
     few = stored(queries.join(full, "key", "left_anti"), "short-of-neighbours")
     if not few.isEmpty():
-        rest = nearest_vectors(few, vectors, k + 1, 1, None, even_out)
+        rest = nearest_vectors(few, vectors, k + 1, [(F.lit(True), range(1), None)])
         found = found.join(full.select(F.col("key").alias("query")), "query", "left_semi").unionByName(rest)
     # One more than asked for, as a query may find itself.
     spread = found.join(smallest_ids(members, k + 1), "key")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.llm.neighbours import nearest_neighbours
@@ -51,6 +52,19 @@ def test_recall(spark, data_dir):
     assert hits >= 0.9 * 20 * len(want)
 
 
+@pytest.mark.parametrize("lengths", ["one doubled", "0.7 to 1.3", "heavy tail"])
+def test_recall_with_unequal_lengths(spark, data_dir, lengths):
+    rows = [tuple(r) for r in spark.read.parquet(f"{data_dir}/sf0.1/embeddings.parquet").orderBy("vec_id").collect()]
+    rng = np.random.default_rng(3)
+    factors = {"one doubled": np.where(np.arange(len(rows)) == 7, 2.0, 1.0), "0.7 to 1.3": rng.uniform(0.7, 1.3, len(rows)),
+               "heavy tail": rng.lognormal(size=len(rows))}[lengths]
+    rows = [(r[0], (np.array(r[1]) * f).tolist(), r[2]) for r, f in zip(rows, factors)]
+    want = brute(rows, 20, 20)
+    got = answers(nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 20 == 0))
+    hits = sum(len({i for i, _ in got[q]} & {i for i, _ in want[q]}) for q in want)
+    assert hits >= 0.9 * 20 * len(want)
+
+
 def test_odd_rows(spark):
     rows = [(0, [1.0, 0.0], 1), (0, [1.0, 0.0], 1), (1, [0.5, 0.5], 1), (2, None, 1), (3, [], 1), (4, [0.0, 0.0], 1),
             (5, [None, 1.0], 1), (6, [float("nan"), 1.0], 1), (7, [float("inf"), 1.0], 1), (None, [1.0, 1.0], 1), (20, [0.0, -3.0], 1)]
