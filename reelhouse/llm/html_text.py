@@ -2,16 +2,19 @@
 
 A page is cut into blocks at block-level tags. The first pass decides what
 it can: blocks in menus, adverts, forms and similar parts are bad, as are
-blocks that are mostly links; blocks in the page's article are good, and
-elsewhere long blocks with a running text's share of stop words. Short
-blocks without such signs stay open, and in the second pass take the label
-of the nearest decided neighbour.
+blocks that are mostly links; long blocks with a running text's share of stop
+words are good. An article element that holds much of the page's text speaks
+for its blocks, which then need neither length nor stop words; a teaser does
+not. Short blocks without such signs stay open, and in the second pass take
+the label of the nearest decided neighbour.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -28,7 +31,7 @@ BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "cente
           "hr", "html", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "tfoot",
           "thead", "tr", "ul"}
 CELLS = {"br", "td", "th", "option"}
-FRAME = {"nav", "menu", "footer", "aside", "form", "button", "select", "dialog", "fieldset", "head"}
+FRAME = {"nav", "menu", "footer", "aside", "button", "select", "dialog", "fieldset", "head"}
 FRAME_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|gdpr|legal|menu"
     r"|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|search|share|sharing"
@@ -44,28 +47,39 @@ STOP_WORDS = frozenset(
     "al como con del el ella esta este fue ha las lo los más me no para pero por se sin su sus una y yo".split())
 
 LONG, SHORT = 200, 70
+# An article counts from this part of the largest one's text, or of the text outside articles.
+MUCH = 0.25
 ENOUGH_STOP_WORDS, MOSTLY_LINKS = 0.25, 0.5
 
 
-def blocks_of(html: str) -> list[tuple[str, bool, bool, float]]:
-    """Text, whether it lies in the page's frame, whether in its article, and
-    its share of linked characters, for each block with text."""
-    out, held, linked, at = [], [], 0, 0
-    # Open elements: name, in the frame, in the article, in a link.
-    stack: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
+class Place(NamedTuple):
+    """Where in the page a text lies: in a part framed by its tag; in one that
+    only its name (or a form) frames; in which article or main element; in
+    which such element that began inside a part framed by name."""
+    framed: bool = False
+    named: bool = False
+    article: int = 0
+    nested: int = 0
+
+
+def blocks_of(html: str) -> list[tuple[str, Place, float]]:
+    """Text, place and share of linked characters of each block with text."""
+    out, held, linked, at, articles = [], [], 0, 0, 0
+    # Open elements: name, place, in a link.
+    stack: list[tuple[str, Place, bool]] = [("", Place(), False)]
 
     def close() -> None:
         nonlocal held, linked
         text = " ".join("".join(held).split())
         if text:
-            out.append((text, stack[-1][1], stack[-1][2], linked / len(text)))
+            out.append((text, stack[-1][1], linked / len(text)))
         held, linked = [], 0
 
     def take(raw: str) -> None:
         nonlocal linked
         text = unescape(raw)
         held.append(text)
-        if stack[-1][3]:
+        if stack[-1][2]:
             linked += len(text.strip())
 
     while found := TAG.search(html, at):
@@ -84,32 +98,56 @@ def blocks_of(html: str) -> list[tuple[str, bool, bool, float]]:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
         elif name and name not in VOID and not found[3].endswith("/"):
-            _, frame, article, link = stack[-1]
-            names = " ".join("".join(x) for x in NAMES.findall(found[3]))
-            frame = frame or name in FRAME or (name == "header" and not article) or (
-                name not in ("html", "body", "article", "main") and bool(FRAME_NAMES.search(names)))
-            stack.append((name, frame, article or name in ("article", "main"), link or name == "a"))
+            _, (framed, named, article, nested), link = stack[-1]
+            if name in ("article", "main"):
+                articles += 1
+                article, named, nested = articles, False, articles if named else nested
+            elif name not in ("html", "body"):
+                framed = framed or name in FRAME or (name == "header" and not article)
+                named = named or name == "form" or bool(
+                    FRAME_NAMES.search(" ".join("".join(x) for x in NAMES.findall(found[3]))))
+            stack.append((name, Place(framed, named, article, nested), link or name == "a"))
     take(html[at:])
     close()
     return out
 
 
-def main_text(html: str | None) -> str:
-    """The good blocks in page order, one per line; empty if there are none."""
-    blocks = blocks_of(html or "")
-    has_article = any(article and not frame for _, frame, article, _ in blocks)
+def first_labels(blocks: list[tuple[str, Place, float]], ignore_names: bool) -> list[bool | None]:
+    """Good, bad or open, for each block."""
+    # An article in a part framed by name is the page's own if it outweighs all text outside such parts.
+    sizes: Counter[int] = Counter()
+    for text, place, links in blocks:
+        if not place.framed and not place.named and links <= MOSTLY_LINKS:
+            sizes[place.nested] += len(text)
+    own = {0, *(x for x, size in sizes.most_common(1) if size > sizes[0])}
+    bad = [place.framed or links > MOSTLY_LINKS or (not ignore_names and (place.named or place.nested not in own))
+           for _, place, links in blocks]
+    articles: Counter[int] = Counter()
+    for (text, place, _), out in zip(blocks, bad):
+        if not out:
+            articles[place.article] += len(text)
+    enough = MUCH * max(articles.values(), default=0)
     labels: list[bool | None] = []
-    for text, frame, article, links in blocks:
+    for (text, place, _), out in zip(blocks, bad):
         words = text.lower().split()
-        stops = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
-        if frame or (has_article and not article) or (links > MOSTLY_LINKS and not article):
+        if out:
             labels.append(False)
-        elif article or (len(text) >= SHORT and stops >= ENOUGH_STOP_WORDS):
+        elif place.article and articles[place.article] >= enough:
+            labels.append(True)
+        elif len(text) >= SHORT and sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= ENOUGH_STOP_WORDS * len(words):
             labels.append(True)
-        elif len(text) >= LONG:
-            labels.append(False)
         else:
-            labels.append(None)
+            labels.append(False if len(text) >= LONG else None)
+    return labels
+
+
+def main_text(html: str | None) -> str:
+    """The good blocks in page order, one per line; empty if there are none."""
+    blocks = blocks_of(html or "")
+    labels = first_labels(blocks, False)
+    if True not in labels:
+        # All text lies in parts framed by name, so a name misled.
+        labels = first_labels(blocks, True)
     # Distance to, and label of, the nearest decided block on either side.
     nearest: list[tuple[int, bool]] = [(len(labels), False)] * len(labels)
     for order in (range(len(labels)), range(len(labels) - 1, -1, -1)):

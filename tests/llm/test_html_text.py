@@ -24,6 +24,17 @@ def test_pages_without_an_article_element():
     assert main_text(page) == "\n".join(["Heading", RUN.strip(), "Short one.", (RUN * 2).strip()])
 
 
+def test_text_outside_a_teaser_article():
+    page = f"""<div><h1>Title</h1><p>{RUN * 3}</p><p>{RUN * 2}</p></div>
+    <article><h3><a href=1>Another story</a></h3><p>Soon here.</p></article>"""
+    assert main_text(page) == "\n".join(["Title", (RUN * 3).strip(), (RUN * 2).strip()])
+
+
+def test_running_text_beside_the_article():
+    page = f"<article><p>{RUN * 2}</p><p>Zażółć gęślą jaźń.</p></article><div><p>{RUN}</p><p><a href=1>{RUN}</a></p></div>"
+    assert main_text(page) == "\n".join([(RUN * 2).strip(), "Zażółć gęślą jaźń.", RUN.strip()])
+
+
 def test_odd_rows(spark):
     rows = [(1, "u", None), (2, None, ""), (None, "u", "<p>"), (3, "u", "<article><p>a < b & c <i>d</article>"),
             (3, "u", "<article><p>a < b & c <i>d</article>"), (4, "u", "<article>" + "<p>word" * 30_000), (5, "u", '<a "' * 20_000)]
