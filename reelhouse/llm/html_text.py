@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -32,10 +33,14 @@ BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "cente
           "thead", "tr", "ul"}
 CELLS = {"br", "td", "th", "option"}
 FRAME = {"nav", "menu", "footer", "aside", "button", "select", "dialog", "fieldset", "head"}
-FRAME_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|gdpr|legal|menu"
-    r"|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|search|share|sharing"
-    r"|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+FRAME_WORD = re.compile(
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|gdpr|legal|menu|modal|nav|navbar"
+    r"|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|signup"
+    r"|social|sponsor\w*|subscribe|toolbar|widgets?")
+# Words that say nothing about what a part holds, and words that tell of a part elsewhere on the page.
+PLAIN = {"area", "bar", "block", "bottom", "box", "button", "buttons", "container", "form", "inner", "item", "items", "left",
+         "links", "list", "main", "overlay", "posts", "primary", "right", "secondary", "section", "site", "top", "wrap", "wrapper"}
+MODIFIERS = {"has", "have", "hide", "is", "no", "not", "show", "sticky", "with", "without"}
 
 STOP_WORDS = frozenset(
     "a an and are as at be but by for from had has have he her his in is it its not of on or she that the their they this to "
@@ -62,6 +67,21 @@ class Place(NamedTuple):
     nested: int = 0
 
 
+@lru_cache(10_000)
+def names_frame(names: str) -> bool:
+    """Whether one of the class names, as a whole, means a part of the frame."""
+    for name in names.lower().split():
+        words = [w for w in re.split(r"[-_]+", name) if w and not w.isdigit()]
+        if not words or MODIFIERS.intersection(words):
+            continue
+        known = [bool(FRAME_WORD.fullmatch(w)) for w in words]
+        # The last word says what a part is, but any part can be some kit's widget.
+        if (known[-1] and not words[-1].startswith("widget")) or (
+                any(known) and all(k or w in PLAIN for k, w in zip(known, words))):
+            return True
+    return False
+
+
 def blocks_of(html: str) -> list[tuple[str, Place, float]]:
     """Text, place and share of linked characters of each block with text."""
     out, held, linked, at, articles = [], [], 0, 0, 0
@@ -104,8 +124,7 @@ def blocks_of(html: str) -> list[tuple[str, Place, float]]:
                 article, named, nested = articles, False, articles if named else nested
             elif name not in ("html", "body"):
                 framed = framed or name in FRAME or (name == "header" and not article)
-                named = named or name == "form" or bool(
-                    FRAME_NAMES.search(" ".join("".join(x) for x in NAMES.findall(found[3]))))
+                named = named or name == "form" or names_frame(" ".join("".join(x) for x in NAMES.findall(found[3])))
             stack.append((name, Place(framed, named, article, nested), link or name == "a"))
     take(html[at:])
     close()

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from html import unescape
 
+import pytest
+
 from reelhouse.llm.html_text import extracted_text, main_text
 
 RUN = "This is a long paragraph about the history of the town and of the people who were living in it for many years. "
@@ -35,6 +37,21 @@ def test_running_text_beside_the_article():
     assert main_text(page) == "\n".join([(RUN * 2).strip(), "Zażółć gęślą jaźń.", RUN.strip()])
 
 
+@pytest.mark.parametrize("names", ["content with-sidebar", "site-content no-sidebar", "page-wrap sticky-footer",
+                                   "elementor-widget elementor-widget-text-editor", "right-sidebar"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_wrappers_named_after_other_parts(names, tag):
+    page = f"""<div class="{names}"><{tag}><p>{RUN}</p></{tag}><div class="sidebar-left widget-area"><a href=1>{RUN}</a></div>
+    </div><div class="site-footer"><p>Us</p></div>"""
+    assert main_text(page) == RUN.strip()
+
+
+def test_comments_in_article_elements():
+    page = f"""<div class="right-sidebar"><main><p>{RUN * 2}</p><ol class="comment-list"><li><article>{RUN}</article></li></ol></main></div>
+    <p>Us</p>"""
+    assert main_text(page).startswith((RUN * 2).strip()) and main_text(page).count("history") == 2
+
+
 def test_odd_rows(spark):
     rows = [(1, "u", None), (2, None, ""), (None, "u", "<p>"), (3, "u", "<article><p>a < b & c <i>d</article>"),
             (3, "u", "<article><p>a < b & c <i>d</article>"), (4, "u", "<article>" + "<p>word" * 30_000), (5, "u", '<a "' * 20_000)]
