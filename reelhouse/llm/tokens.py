@@ -27,6 +27,8 @@ class TokenIds(dict):
     Such a tokenizer never joins a space to what stands before it, so a text
     may be cut before any space and encoded piece by piece, except inside a
     run of white space; texts where a cut would fall there are encoded whole.
+    So are texts that hold one of the vocabulary's added tokens, such as
+    ``<|endoftext|>``, which the tokenizer takes out before it looks for words.
     The dict maps a word, as it follows a space, to its number; remembered
     words are dropped when there are more than ``LIMIT``.
     """
@@ -38,7 +40,7 @@ class TokenIds(dict):
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.end_id, self.projection = end_id, projection
         self.forget()
 
@@ -64,10 +66,13 @@ class TokenIds(dict):
             self.heads[word] = self.number(word)
         return self.heads[word]
 
+    def holds_added(self, text: str) -> bool:
+        return any(token in text for token in self.added)
+
     def learn(self) -> None:
         """Encode the new pieces; ``opens`` and ``closes`` mark those with
         white space next to the cuts before and after them."""
-        cuts = [(m[1], m[2]) if (m := WORD_AND_SIGNS.fullmatch(x)) else (x,) for x in self.new]
+        cuts = [(m[1], m[2]) if (m := WORD_AND_SIGNS.fullmatch(x)) and not self.holds_added(x) else (x,) for x in self.new]
         distinct = list(dict.fromkeys(chain.from_iterable(cuts)))
         known = dict(zip(distinct, (e.ids for e in self.tokenizer.encode_batch_fast(distinct, add_special_tokens=False))))
         found = [known[x[0]] if len(x) == 1 else known[x[0]] + known[x[1]] for x in cuts]
@@ -86,6 +91,9 @@ class TokenIds(dict):
             self.forget()
         rows = []
         for text in texts:
+            if text and self.holds_added(text):
+                rows.append(np.array([self.number(text), 0]))
+                continue
             head, *rest = (text or "").split(" ")
             row = np.empty(len(rest) + 2, np.int64)
             row[0], row[-1] = self.head(head), 0

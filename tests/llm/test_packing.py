@@ -20,7 +20,7 @@ def test_curve_visits_neighbours():
 
 
 def test_pieces_rebuild_every_document(documents):
-    texts = [(1, None), (2, ""), (3, "word " * 9000), (4, "a b c"), (4, "a b c"), (None, "no id"),
+    texts = [(1, None), (2, ""), (3, "word " * 9000), (4, "a b c"), (4, "a b c"), (None, "no id"), (5, "one<|endoftext|> two"),
              *[(10 + k, f"text {k} " * (k % 40)) for k in range(300)]]
     docs = documents(texts).repartition(5).selectExpr("*", "1 as ids", "2 as row", "3 as place")
     pieces = packed_pieces(docs, length=256).collect()
