@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import html_text, mixing, near_dup, neighbours, packing, quality, secrets, token_files, toxicity, url_filter
+from reelhouse.llm import html_text, mixing, near_dup, neighbours, packing, quality, secrets, token_files, toxicity, url_filter, warc, whitening
 
 # Longest fitting rule wins; hosts on the list are blocked where none fits.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -72,3 +72,14 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def token_file_contents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's place and checksum in the token files, as read back."""
     return token_files.token_file_digest(table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's eight leading principal components at unit variance."""
+    return whitening.whitened(table(spark, root, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """What the archives of all pages hold for each, in the order of the capture index."""
+    return warc.archived(table(spark, root, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key")
