@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.tokens import TokenIds, portions, tokenizer_path, with_starts
+from reelhouse.llm.tokens import portions, tokenizer_path, with_starts, worker_token_ids
 from reelhouse.session import stored
 
 DIMENSIONS, BITS = 3, 10
@@ -56,7 +56,7 @@ def tokenized(docs: DataFrame, model: str, end_id: int) -> DataFrame:
     """``doc_id``, its place on the ``curve``, its number of ids ``n``, and its
     ``ids`` in two bytes each where the vocabulary allows."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = TokenIds(model, end_id)
+        tokens = worker_token_ids(model, end_id)
         vocabulary = max(tokens.tokenizer.get_vocab_size(), end_id + 1)
         width = np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
         # A fixed random direction for each id places texts by the ids they use.

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.tokens import TokenIds, portions, tokenizer_path, with_starts
+from reelhouse.llm.tokens import portions, tokenizer_path, with_starts, worker_token_ids
 from reelhouse.session import work_path
 
 BLOCK_TOKENS = 1 << 20
@@ -138,7 +138,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
     model = tokenizer_path(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, part, block = TokenIds(model, end_id), TaskContext.get().partitionId(), 0
+        tokens, part, block = worker_token_ids(model, end_id), TaskContext.get().partitionId(), 0
         ids: list[np.ndarray] = []
         names: list[int | None] = []
         ends: list[np.ndarray] = []

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
-import re
+import sys
 from itertools import chain
+from types import ModuleType
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -12,10 +13,6 @@ from pyspark.sql import functions as F
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-# A word and the signs after it, between which such a tokenizer always cuts.
-WORD_AND_SIGNS = re.compile(r"(.*[^\W_])([^\w\s']+)", re.DOTALL)
-
-
 def tokenizer_path(path: str | None = None) -> str:
     """``path``, or the byte-level vocabulary in the folder TOKENIZER_DIR names."""
     return path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -33,15 +30,21 @@ class TokenIds(dict):
     words are dropped when there are more than ``LIMIT``.
     """
 
-    LIMIT = 600_000
+    LIMIT = 1_000_000
+    # New words are encoded in lines of so many, which costs half as much as one by one.
+    LINE = 200
 
-    def __init__(self, path: str, end_id: int, projection: np.ndarray | None = None):
+    def __init__(self, path: str, end_id: int):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.end_id, self.projection = end_id, projection
+        vocabulary = self.tokenizer.get_vocab()
+        # Byte-level vocabularies write a space as this letter.
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.spaced[[number for token, number in vocabulary.items() if token.startswith("\u0120")]] = True
+        self.end_id = end_id
         self.forget()
 
     def forget(self) -> None:
@@ -66,23 +69,32 @@ class TokenIds(dict):
             self.heads[word] = self.number(word)
         return self.heads[word]
 
-    def holds_added(self, text: str) -> bool:
-        return any(token in text for token in self.added)
+    def encoded(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of some pieces in a row, and how many each has."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        size = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, size.sum()), size
 
     def learn(self) -> None:
         """Encode the new pieces; ``opens`` and ``closes`` mark those with
         white space next to the cuts before and after them."""
-        cuts = [(m[1], m[2]) if (m := WORD_AND_SIGNS.fullmatch(x)) and not self.holds_added(x) else (x,) for x in self.new]
-        distinct = list(dict.fromkeys(chain.from_iterable(cuts)))
-        known = dict(zip(distinct, (e.ids for e in self.tokenizer.encode_batch_fast(distinct, add_special_tokens=False))))
-        found = [known[x[0]] if len(x) == 1 else known[x[0]] + known[x[1]] for x in cuts]
-        size = np.fromiter(map(len, found), np.int64, len(found))
-        self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(size) - size])
-        self.size = np.concatenate([self.size, size])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, size.sum())])
-        self.opens = np.concatenate([self.opens, [not x[1:2].strip() for x in self.new]])
-        self.closes = np.concatenate([self.closes, [not x[-1:].strip() for x in self.new]])
-        self.new = []
+        new = self.new
+        opens = np.fromiter((x[1:2].isspace() or len(x) < 2 for x in new), bool, len(new))
+        closes = np.fromiter((x[-1:].isspace() or not x for x in new), bool, len(new))
+        # A word after a space, and with no other, begins at the one id with a space.
+        word = ~opens & ~closes & np.fromiter((x[:1] == " " and x.find(" ", 1) < 0 for x in new), bool, len(new))
+        words, others = np.flatnonzero(word), np.flatnonzero(~word)
+        lines = ["".join([new[k] for k in words[a:a + self.LINE]]) for a in range(0, len(words), self.LINE)]
+        word_ids, _ = self.encoded(lines)
+        starts = np.flatnonzero(self.spaced[word_ids])
+        other_ids, other_size = self.encoded([new[k] for k in others])
+        size, first = np.empty(len(new), np.int64), np.empty(len(new), np.int64)
+        size[words], first[words] = np.diff(np.append(starts, len(word_ids))), starts
+        size[others], first[others] = other_size, len(word_ids) + np.cumsum(other_size) - other_size
+        self.ids, self.first, self.size, self.opens, self.closes, self.new = (
+            np.concatenate([self.ids, word_ids, other_ids]), np.concatenate([self.first, len(self.ids) + first]),
+            np.concatenate([self.size, size]), np.concatenate([self.opens, opens]),
+            np.concatenate([self.closes, closes]), [])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids in a row, each text closed by the end id; where each text
@@ -91,7 +103,7 @@ class TokenIds(dict):
             self.forget()
         rows = []
         for text in texts:
-            if text and self.holds_added(text):
+            if text and any(token in text for token in self.added):
                 rows.append(np.array([self.number(text), 0]))
                 continue
             head, *rest = (text or "").split(" ")
@@ -113,6 +125,17 @@ class TokenIds(dict):
         return flat, ends[np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int64)], words
 
 
+def worker_token_ids(path: str, end_id: int) -> TokenIds:
+    """This Python worker's encoder, with the words it learnt in earlier tasks.
+
+    Spark sends the code anew with every task, so what shall last from one to
+    the next is kept in a module of its own."""
+    kept = sys.modules.setdefault("_kept_token_ids", ModuleType("_kept_token_ids")).__dict__
+    if kept.get("key") != (path, end_id):
+        kept.update(key=(path, end_id), encoder=TokenIds(path, end_id))
+    return kept["encoder"]
+
+
 def portions(texts, most_chars: int = 2_000_000):
     """Consecutive (first row, texts) portions with a bounded total length,
     but for a single longer text."""
