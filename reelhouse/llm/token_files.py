@@ -40,14 +40,15 @@ class WaveletMatrix:
 
     @classmethod
     def of(cls, values: np.ndarray) -> WaveletMatrix:
-        values = np.asarray(values, np.uint32)
-        planes = []
-        for shift in range(int(values.max(initial=1)).bit_length() - 1, -1, -1):
-            ones = (values >> np.uint32(shift)) & np.uint32(1) == 1
-            padded = np.zeros(-(-len(ones) // STEP) * STEP, bool)
-            padded[:len(ones)] = ones
-            planes.append(np.packbits(padded, bitorder="little"))
-            values = np.concatenate([values[~ones], values[ones]])
+        values, planes = np.asarray(values, np.uint32), []
+        depth = int(values.max(initial=1)).bit_length()
+        values = values.astype(np.uint16) if depth <= 16 else values
+        for shift in range(depth - 1, -1, -1):
+            ones = (values & (1 << shift)).astype(bool)
+            plane = np.zeros(-(-len(ones) // STEP) * STEP // 8, np.uint8)
+            plane[:-(-len(ones) // 8)] = np.packbits(ones, bitorder="little")
+            planes.append(plane)
+            values = np.concatenate([np.compress(~ones, values), np.compress(ones, values)])
         return cls(len(values), planes)
 
     def to_bytes(self) -> bytes:

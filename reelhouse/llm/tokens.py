@@ -26,8 +26,8 @@ class TokenIds(dict):
     run of white space; texts where a cut would fall there are encoded whole.
     So are texts that hold one of the vocabulary's added tokens, such as
     ``<|endoftext|>``, which the tokenizer takes out before it looks for words.
-    The dict maps a word, as it follows a space, to its number; remembered
-    words are dropped when there are more than ``LIMIT``.
+    The dict maps a word, as it follows a space, to its number. Of more than
+    ``LIMIT`` words, only those that were used again stay.
     """
 
     LIMIT = 1_000_000
@@ -53,7 +53,21 @@ class TokenIds(dict):
         self.new: list[str] = []
         # Number 0 stands for the end of a text.
         self.ids, self.first, self.size = np.array([self.end_id], np.uint32), np.zeros(1, np.int64), np.ones(1, np.int64)
-        self.opens, self.closes = np.zeros(1, bool), np.zeros(1, bool)
+        self.opens, self.closes, self.uses = np.zeros(1, bool), np.zeros(1, bool), np.zeros(1, np.int64)
+
+    def thin_out(self) -> None:
+        """Forget the words that were used once; all, if that is too few."""
+        words = [(word, k) for word, k in self.items() if self.uses[k] > 1]
+        if len(words) > self.LIMIT // 2:
+            return self.forget()
+        old = np.array([0, *(k for _, k in words)], np.int64)
+        ids, first, size, opens, closes = self.ids, self.first[old], self.size[old], self.opens[old], self.closes[old]
+        self.forget()
+        ends = np.cumsum(size)
+        self.update((word, k) for k, (word, _) in enumerate(words, 1))
+        self.ids = ids[np.repeat(first - (ends - size), size) + np.arange(ends[-1])]
+        self.first, self.size, self.opens, self.closes = ends - size, size, opens, closes
+        self.uses = np.zeros(len(old), np.int64)
 
     def number(self, piece: str) -> int:
         self.new.append(piece)
@@ -78,29 +92,30 @@ class TokenIds(dict):
     def learn(self) -> None:
         """Encode the new pieces; ``opens`` and ``closes`` mark those with
         white space next to the cuts before and after them."""
-        new = self.new
-        opens = np.fromiter((x[1:2].isspace() or len(x) < 2 for x in new), bool, len(new))
-        closes = np.fromiter((x[-1:].isspace() or not x for x in new), bool, len(new))
+        new, n = self.new, len(self.new)
         # A word after a space, and with no other, begins at the one id with a space.
-        word = ~opens & ~closes & np.fromiter((x[:1] == " " and x.find(" ", 1) < 0 for x in new), bool, len(new))
+        word = np.fromiter((x[:1] == " " and x[1:] == x[1:].strip() != "" and " " not in x[1:] for x in new), bool, n)
         words, others = np.flatnonzero(word), np.flatnonzero(~word)
+        opens, closes = np.zeros(n, bool), np.zeros(n, bool)
+        opens[others] = [not new[k][1:2].strip() for k in others]
+        closes[others] = [not new[k][-1:].strip() for k in others]
         lines = ["".join([new[k] for k in words[a:a + self.LINE]]) for a in range(0, len(words), self.LINE)]
         word_ids, _ = self.encoded(lines)
         starts = np.flatnonzero(self.spaced[word_ids])
         other_ids, other_size = self.encoded([new[k] for k in others])
-        size, first = np.empty(len(new), np.int64), np.empty(len(new), np.int64)
+        size, first = np.empty(n, np.int64), np.empty(n, np.int64)
         size[words], first[words] = np.diff(np.append(starts, len(word_ids))), starts
         size[others], first[others] = other_size, len(word_ids) + np.cumsum(other_size) - other_size
-        self.ids, self.first, self.size, self.opens, self.closes, self.new = (
+        self.ids, self.first, self.size, self.opens, self.closes, self.uses, self.new = (
             np.concatenate([self.ids, word_ids, other_ids]), np.concatenate([self.first, len(self.ids) + first]),
             np.concatenate([self.size, size]), np.concatenate([self.opens, opens]),
-            np.concatenate([self.closes, closes]), [])
+            np.concatenate([self.closes, closes]), np.concatenate([self.uses, np.zeros(n, np.int64)]), [])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids in a row, each text closed by the end id; where each text
         begins (one more entry than texts); and the number of the words."""
         if len(self) > self.LIMIT:
-            self.forget()
+            self.thin_out()
         rows = []
         for text in texts:
             if text and any(token in text for token in self.added):
@@ -119,6 +134,7 @@ class TokenIds(dict):
         if self.new:
             self.learn()
         words = np.concatenate([np.empty(0, np.int64), *rows])
+        self.uses += np.bincount(words, minlength=len(self.uses))
         size = self.size[words]
         ends = np.concatenate([[0], np.cumsum(size)])
         flat = self.ids[np.repeat(self.first[words] - ends[:-1], size) + np.arange(ends[-1])]
