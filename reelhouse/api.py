@@ -1,8 +1,8 @@
 """One function per report or job, each taking ``(spark, root)``.
 
 ``root`` is the folder holding the installation's tables as Parquet
-(``libraries``, ``policies``, ``file_listing``, ``probes``,
-``job_results``). Each function reads what it needs with declared schemas
+(``libraries``, ``policies``, ``file_listing``, ``probes``, ``job_results``,
+and for forecasts ``track_sizes`` and ``encode_history``). Each function reads what it needs with declared schemas
 and returns a lazy DataFrame; nothing is computed until the caller acts on
 it, except the single scalar lookup of the latest scan id, which lets the
 scan filter reach the Parquet reader.
@@ -18,8 +18,11 @@ from reelhouse.plans import pending as PD
 from reelhouse.plans import policy as P
 from reelhouse.plans import probes as PR
 from reelhouse.plans import results as R
+from reelhouse.plans import schedule as SC
 from reelhouse.plans import sorter as S
+from reelhouse.plans.repair import repair_plan
 from reelhouse.plans.selection import Selection, pattern_stats
+from reelhouse.plans.subtitles import lost_subtitles
 from reelhouse.plans.transcode import TranscodePlan, target_collisions as _target_collisions
 from reelhouse.session import materialize
 from reelhouse.sources.tables import MediaTables
@@ -158,6 +161,17 @@ def orphan_markers(spark, root):
     return PD.orphan_markers(_files(t), t.libraries, _book(t))
 
 
+def transcode_savings(spark, root):
+    t = _t(spark, root)
+    return PD.transcode_savings(_files(t), t.libraries, _book(t))
+
+
+def repair_interrupted_runs(spark, root):
+    """What to do with each file that crashed runs left behind."""
+    t = _t(spark, root)
+    return repair_plan(_files(t), t.libraries, _book(t))
+
+
 def hidden_folder_media(spark, root):
     t = _t(spark, root)
     return PD.hidden_folder_media(_files(t), t.libraries, _book(t))
@@ -289,6 +303,14 @@ def copy_share_by_library(spark, root):
     return _selection(_t(spark, root)).copy_share_by_library()
 
 
+def extract_subtitles_run(spark, root):
+    """Text subtitles that the next run would lose, and the SRT file for each."""
+    t = _t(spark, root)
+    files = _files(t)
+    pending = _pending(t, files)
+    return lost_subtitles(files, pending, _tracks(t, pending), _book(t))
+
+
 def match_value(spark, root):
     t = _t(spark, root)
     return pattern_stats(_tracks(t), _book(t))
@@ -419,6 +441,12 @@ def publish_outputs(spark, root):
     return _ledger_rows(_t(spark, root))
 
 
+def undo_run(spark, root, run_id: str | None = None):
+    """How to put originals back and which outputs to remove, to undo a run."""
+    t = _t(spark, root)
+    return R.undo_plan(materialize(_ledger_rows(t)), _files(t), run_id)
+
+
 def published_still_pending(spark, root):
     t = _t(spark, root)
     files = _files(t)
@@ -434,18 +462,34 @@ def published_still_pending(spark, root):
             .select("path", "l.run_id", "l.published_at"))
 
 
+def _planned_times(t: MediaTables, pending: DataFrame) -> DataFrame:
+    from reelhouse.models.forecast import planned_encode_times
+    tracks = PR.explode_tracks(t.probes.join(pending.select("path"), "path", "left_semi"), "probe_id")
+    return planned_encode_times(Selection(pending, tracks, _book(t)).decided, t.track_sizes, t.encode_history)
+
+
 def transcode_time_model(spark, root):
-    """Held-out transcode steps with measured and predicted seconds."""
-    from reelhouse.models.forecast import transcode_time_model as fit
+    """Every track the next run keeps, with the seconds its encode will take."""
     t = _t(spark, root)
-    return fit(t.results, _tracks(t), _files(t))
+    return _planned_times(t, _pending(t)).select(
+        "path", "library_id", "policy_id", "codec_type", "track_pos", "stream_index", "action", "predicted_s")
+
+
+def schedule_run(spark, root, gpus: int = 4, workers_per_gpu: int = 1):
+    """The worker and GPU of every pending file, with equal loads."""
+    t = _t(spark, root)
+    pending = _pending(t)
+    return SC.balanced(SC.file_loads(pending, _planned_times(t, pending)), gpus, workers_per_gpu)
 
 
 def failure_risk_model(spark, root):
-    """Held-out file runs with their outcome and predicted failure risk."""
-    from reelhouse.models.forecast import failure_risk_model as fit
+    """The chance that the next run of each pending file fails."""
+    from reelhouse.models.forecast import failure_risks
     t = _t(spark, root)
-    return fit(_status(t), _tracks(t), _files(t))
+    files = _files(t)
+    pending = _pending(t, files)
+    policies = t.libraries.select("library_id", "policy_id")
+    return failure_risks(pending, _status(t), files.join(policies, "library_id", "left"), _tracks(t))
 
 
 def catalog_upsert(spark, root):

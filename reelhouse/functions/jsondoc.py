@@ -25,10 +25,11 @@ def parse_document(text) -> Column:
     """VARIANT of a JSON text, or null when it is not valid JSON.
 
     The parser stops at the end of a value and ignores what follows. As the
-    first of two array elements, a document with text behind it is invalid."""
+    first of two array elements, a document with text behind it is invalid.
+    The text is parsed once: the lambda binds the result for both looks at it."""
     both = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f', "{_END}"]')))
-    whole = F.try_variant_get(both, "$[1]", "string") == _END
-    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
+    return F.transform(F.array(both), lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "string") == _END, F.try_variant_get(v, "$[0]", "variant")))[0]
 
 
 def as_object(v) -> Column:

@@ -13,7 +13,7 @@ rows (groups x percentiles) are ever gathered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.session import materialize, small_side
@@ -72,3 +72,18 @@ def nearest_rank_percentiles(df: DataFrame, keys: list[str], value: str,
     stats = counts.groupBy(*keys).agg(F.sum("_c").alias("n"), F.sum("_sum").alias("total"),
                                       F.max("_max").alias("max"))
     return percentiles, stats
+
+
+def with_global_rank(df: DataFrame, *order: Column) -> DataFrame:
+    """``df`` with ``rank``: its rows' places, from 0, in one order over the
+    whole table. Rows are dealt out by ranges of that order and counted per
+    range, so no task holds more than its range. Stored once."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                          .withColumn("_part", F.spark_partition_id())
+                          .withColumn("_row", F.monotonically_increasing_id()))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (ordered.groupBy("_part").agg(F.min("_row").alias("_first"), F.count("*").alias("_rows"))
+              .select("_part", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift")))
+    return (ordered.join(small_side(starts), "_part")
+            .withColumn("rank", F.col("_row") + F.col("_shift")).drop("_part", "_row", "_shift"))

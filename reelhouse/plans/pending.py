@@ -114,23 +114,51 @@ def stale_merged_files(files: DataFrame, libraries: DataFrame, book: P.PolicyBoo
                     F.coalesce("pending", F.lit(False)).alias("pending")))
 
 
-def orphan_markers(files: DataFrame, libraries: DataFrame, book: P.PolicyBook) -> DataFrame:
-    """Archive markers whose published output is missing from the listing."""
+def archive_markers(files: DataFrame, libraries: DataFrame, book: P.PolicyBook) -> DataFrame:
+    """Markers of originals in libraries with a valid policy, and the output
+    that policy expects of each: marker_path, library_id, expected_output,
+    size_bytes."""
     out_ext = small_side(libraries.select("library_id", "policy_id")
                          .join(book.valid_policies, "policy_id", "left_semi")
                          .join(book.out_exts, "policy_id"))
     name = F.col("file_name")
-    markers = (files.where(name.startswith(".") & (F.instr(F.substring(name, 2, 1 << 30), ".") > 0)
-                           & (F.instr(name, "__transcoding(") == 0))
-               .join(out_ext, "library_id")
-               .withColumn("_orig", F.regexp_extract(name, r"(?s)^\.(.*)\.[^.]*$", 1))
-               .select(F.col("path").alias("marker_path"), "library_id",
-                       F.concat("folder", "_orig", F.lit("."), "out_ext").alias("expected_output")))
+    return (files.where(name.startswith(".") & (F.instr(F.substring(name, 2, 1 << 30), ".") > 0)
+                        & (F.instr(name, "__transcoding(") == 0))
+            .join(out_ext, "library_id")
+            .withColumn("_orig", F.regexp_extract(name, r"(?s)^\.(.*)\.[^.]*$", 1))
+            .select(F.col("path").alias("marker_path"), "library_id",
+                    F.concat("folder", "_orig", F.lit("."), "out_ext").alias("expected_output"), "size_bytes"))
+
+
+def orphan_markers(files: DataFrame, libraries: DataFrame, book: P.PolicyBook) -> DataFrame:
+    """Archive markers whose published output is missing from the listing."""
     current = files.select(F.col("path").alias("expected_output"))
-    return markers.join(current, "expected_output", "left_anti").select(
+    return archive_markers(files, libraries, book).join(current, "expected_output", "left_anti").select(
         "marker_path", "library_id", "expected_output")
 
 
+def transcode_savings(files: DataFrame, libraries: DataFrame, book: P.PolicyBook) -> DataFrame:
+    """Per library: processed files, the sizes of their originals and outputs,
+    and what was saved. An output's original size is the sum of all its
+    markers; files with an unknown size are counted apart."""
+    outputs = files.select(F.col("path").alias("expected_output"), F.col("size_bytes").alias("output_size"))
+    per_file = (archive_markers(files, libraries, book).groupBy("expected_output")
+                .agg(F.collect_set("library_id").alias("libraries"), F.sum("size_bytes").alias("original_size"),
+                     F.bool_or(F.col("size_bytes").isNull()).alias("unknown"))
+                .join(outputs, "expected_output")
+                .withColumn("unknown", F.col("unknown") | F.col("output_size").isNull()))
+
+    def known(c: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(~F.col("unknown"), F.col(c))), F.lit(0)).cast("long")
+
+    return (per_file.select(F.explode("libraries").alias("library_id"), "original_size", "output_size", "unknown")
+            .groupBy("library_id")
+            .agg(F.count("*").alias("n_files"), F.count_if("unknown").alias("n_unknown"),
+                 known("original_size").alias("original_bytes"), known("output_size").alias("output_bytes"))
+            .withColumn("saved_bytes", F.col("original_bytes") - F.col("output_bytes"))
+            .withColumn("saved_share", F.try_divide("saved_bytes", "original_bytes")))
+
+
 def hidden_folder_media(files: DataFrame, libraries: DataFrame, book: P.PolicyBook) -> DataFrame:
     """Media files inside hidden folders and whether a run would take them."""
     comps = F.split(F.col("folder"), "/")

@@ -20,20 +20,24 @@ def latest_order():
 
 
 def with_streams(probes: DataFrame) -> DataFrame:
-    """Adds ``streams`` (array<variant>, null unless the probe is valid) and
-    ``reason`` (why it cannot be used, null when usable and non-empty)."""
-    doc = J.parse_document("probe_json")
-    parsed = probes.withColumn("_doc", doc)
-    streams_v = F.try_variant_get(F.col("_doc"), "$.streams", "variant")
+    """Adds ``streams`` (array<variant>, null unless the probe is valid),
+    ``reason`` (why it cannot be used, null when usable and non-empty) and
+    ``valid``.
+
+    All three come out of one generator over the parsed document. Filters and
+    later columns are not pushed through it, so each document is parsed once,
+    however often they are used."""
     failed = (F.col("exit_code") != 0) | F.col("probe_json").isNull()
-    not_object = ~F.coalesce(J.is_object(F.col("_doc")), F.lit(False))
-    arr = J.as_array(streams_v)
-    reason = (F.when(failed, "failed").when(not_object, "parse")
-              .when(arr.isNull(), "no_streams").when(F.size(arr) == 0, "empty"))
-    return (parsed.withColumn("reason", reason)
-            .withColumn("streams", F.when(F.col("reason").isNull() | (F.col("reason") == "empty"), arr))
-            .withColumn("valid", F.col("streams").isNotNull())
-            .drop("_doc"))
+
+    def read(doc):
+        arr = J.as_array(F.try_variant_get(doc, "$.streams", "variant"))
+        reason = (F.when(failed, "failed").when(~F.coalesce(J.is_object(doc), F.lit(False)), "parse")
+                  .when(arr.isNull(), "no_streams").when(F.size(arr) == 0, "empty"))
+        return F.struct(F.when(~failed, arr).alias("streams"), reason.alias("reason"))
+
+    parsed = F.transform(F.array(J.parse_document("probe_json")), read)
+    # An array is found in objects only, and a failed probe has none.
+    return probes.select("*", F.inline(parsed)).withColumn("valid", F.col("streams").isNotNull())
 
 
 def distinct_probes(probes: DataFrame) -> DataFrame:
@@ -102,17 +106,18 @@ def latest_probes(probes: DataFrame) -> DataFrame:
         F.when(F.col("valid"), object_count(F.col("streams"))).alias("n_tracks"))
 
 
-def explode_tracks(probes: DataFrame) -> DataFrame:
-    """Tracks of each path's latest usable probe, with flattened attributes."""
+def explode_tracks(probes: DataFrame, *keep: str) -> DataFrame:
+    """Tracks of each path's latest usable probe, with flattened attributes
+    and the columns ``keep`` of the probe."""
     usable = latest_probe(probes).where("valid")
     t = F.col("_t")
-    tracks = _track_elements(usable, "path").select(
-        "path", "track_pos", "_t",
+    tracks = _track_elements(usable, "path", *keep).select(
+        "path", "track_pos", *keep, "_t",
         J.int_value(J.member(t, "index")).alias("stream_index"),
         J.string_value(J.member(t, "codec_type")).alias("codec_type"))
     return (J.with_flattened(tracks, "_t", "_attrs")
             .select("path", "track_pos", "stream_index", "codec_type",
-                    F.map_from_entries("_attrs").alias("attrs")))
+                    F.map_from_entries("_attrs").alias("attrs"), *keep))
 
 
 def flatten_json(tracks: DataFrame) -> DataFrame:

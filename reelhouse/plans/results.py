@@ -283,6 +283,41 @@ def approx_top_errors(failed_steps: DataFrame, k: int = 10, capacity: int = 1000
             .orderBy(F.col("approx_count").desc(), F.col("error_line").asc_nulls_last())
             .limit(k))
 
+def undo_plan(ledger: DataFrame, files: DataFrame, run_id: str | None = None) -> DataFrame:
+    """How to take back published runs: path, run_id, archive_path,
+    removed_path and status, one row per path whose latest publish belongs to
+    ``run_id`` (any run by default).
+
+    For 'undo', the archived original can return to its path, and
+    ``removed_path`` is the output to remove. Else the status says what is in
+    the way: the output's name is 'unknown', the original is 'missing' or
+    'empty', its place is 'occupied', or the output is 'shared' with another
+    path.
+    """
+    latest = (ledger.groupBy("path")
+              .agg(F.max_by(F.struct("run_id", "final_path", "archive_path"), "run_id").alias("l"))
+              .select("path", "l.*"))
+    if run_id is not None:
+        latest = latest.where(F.col("run_id") == run_id)
+    claims = (ledger.where(F.col("final_path").isNotNull()).groupBy("final_path")
+              .agg((F.min("path") != F.max("path")).alias("shared")))
+
+    def listed(name: str, flag: str) -> DataFrame:
+        return files.select(F.col("path").alias(name), F.lit(True).alias(flag))
+
+    sizes = files.select(F.col("path").alias("archive_path"), F.lit(True).alias("archived"), "size_bytes")
+    rows = (latest.join(claims, "final_path", "left").join(sizes, "archive_path", "left")
+            .join(listed("path", "back"), "path", "left").join(listed("final_path", "output"), "final_path", "left"))
+    status = (F.when(F.col("final_path").isNull(), "unknown").when(F.col("archived").isNull(), "missing")
+              .when(F.coalesce("size_bytes", F.lit(0)) == 0, "empty")
+              .when(F.col("back").isNotNull() & (F.col("final_path") != F.col("path")), "occupied")
+              .when(F.col("shared"), "shared").otherwise("undo"))
+    return (rows.withColumn("status", status)
+            .select("path", "run_id", "archive_path",
+                    F.when((F.col("status") == "undo") & F.col("output").isNotNull(), F.col("final_path")).alias("removed_path"),
+                    "status"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what the queries above return. Each is an
 # independent formulation over the raw tables, used by the tests; they

@@ -10,8 +10,8 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField,
-                               StructType, TimestampType)
+from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType, StringType,
+                               StructField, StructType, TimestampType)
 
 LIBRARIES = StructType([
     StructField("library_id", IntegerType()),
@@ -65,12 +65,34 @@ JOB_RESULTS = StructType([
     StructField("logged_at", TimestampType()),
 ])
 
+TRACK_SIZES = StructType([
+    StructField("probe_id", LongType()),
+    StructField("track_bytes", ArrayType(LongType())),
+])
+
+ENCODE_HISTORY = StructType([
+    StructField("encode_id", LongType()),
+    StructField("path", StringType()),
+    StructField("policy_id", IntegerType()),
+    StructField("codec_type", StringType()),
+    StructField("codec_name", StringType()),
+    StructField("pix_fmt", StringType()),
+    StructField("coded_width", IntegerType()),
+    StructField("coded_height", IntegerType()),
+    StructField("track_bytes", LongType()),
+    StructField("status", StringType()),
+    StructField("encode_s", DoubleType()),
+    StructField("ended_at", TimestampType()),
+])
+
 SCHEMAS = {
     "libraries": LIBRARIES,
     "policies": POLICIES,
     "file_listing": FILE_LISTING,
     "probes": PROBES,
     "job_results": JOB_RESULTS,
+    "track_sizes": TRACK_SIZES,
+    "encode_history": ENCODE_HISTORY,
 }
 
 
@@ -80,10 +102,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class MediaTables:
-    """The five tables of one media library installation, read lazily.
+    """The tables of one media library installation, read lazily.
 
     ``root`` is the folder holding ``libraries``, ``policies``,
-    ``file_listing``, ``probes`` and ``job_results`` as Parquet.
+    ``file_listing``, ``probes`` and ``job_results`` as Parquet. Forecasts
+    of encode times also read ``track_sizes`` and ``encode_history``.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -119,3 +142,11 @@ class MediaTables:
     @cached_property
     def results(self) -> DataFrame:
         return read_table(self.spark, self.root, "job_results")
+
+    @cached_property
+    def track_sizes(self) -> DataFrame:
+        return read_table(self.spark, self.root, "track_sizes")
+
+    @cached_property
+    def encode_history(self) -> DataFrame:
+        return read_table(self.spark, self.root, "encode_history")

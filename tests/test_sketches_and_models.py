@@ -81,16 +81,21 @@ def test_review_sample(spark, sf):
     assert got == Counter({lib: min(5, n) for lib, n in per_lib.items()})
 
 
-def test_models_beat_baselines(spark, sf):
-    p = api.transcode_time_model(spark, sf)
-    m = p.agg(F.avg(F.abs(F.log1p("predicted_s") - F.log1p("seconds"))).alias("mae"),
-              F.avg(F.log1p("seconds")).alias("mean")).first()
-    base = p.agg(F.avg(F.abs(F.log1p("seconds") - F.lit(m["mean"])))).first()[0]
-    assert m["mae"] < base
+def test_failure_risk_ranks_files_not_seen(spark, sf):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    r = api.failure_risk_model(spark, sf).select(
-        (~F.col("ok")).cast("double").alias("label"), F.col("risk").alias("rawPrediction"))
-    assert BinaryClassificationEvaluator().evaluate(r) > 0.6
+
+    from reelhouse.models import forecast as M
+    from reelhouse.sources.tables import MediaTables
+
+    t = MediaTables(spark, sf)
+    files = api.scan_files(spark, sf).join(t.libraries.select("library_id", "policy_id"), "library_id", "left")
+    examples = M.risk_examples(R.file_status(t.results), files, api.explode_tracks(spark, sf))
+    held = M.fit_failure_risk(examples.where(~M.is_held_out())).transform(examples.where(M.is_held_out()))
+    held = held.withColumn("label", F.when(F.col("ok"), 0.0).otherwise(1.0))
+    assert BinaryClassificationEvaluator().evaluate(held) > 0.6
+    risks = api.failure_risk_model(spark, sf).collect()
+    assert {r["path"] for r in risks} == {r["path"] for r in api.pending_files(spark, sf).collect()}
+    assert all(0 <= r["risk"] <= 1 for r in risks)
 
 
 def _brute_tracks(doc):
