@@ -10,9 +10,9 @@ These rules are Java's ``java.util.regex`` with the ``UNIX_LINES`` and
 runs, so matching stays inside the JVM and inside whole-stage codegen.
 
 When a column of patterns is matched, Spark compiles the pattern again for
-every row. Policies are configuration with few distinct patterns, so
-``PatternSet`` turns them into a ``CASE`` over literal regexes, each
-compiled once per task.
+every row. ``PatternSet`` instead knows all patterns beforehand and finds the
+one to use by a tree of comparisons, whose leaves are literal regexes. Each is
+compiled once per task, and a thousand patterns cost ten comparisons.
 """
 
 from __future__ import annotations
@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 # folding for an inline '(?i)').
 PATTERN_FLAGS = "(?dU)"
 
-# Largest number of distinct patterns expanded into literal CASE branches;
-# beyond it the per-row compiling form is used, which has no size limit.
-MAX_LITERAL_PATTERNS = 256
+# Patterns that are told apart one by one at a leaf of the tree.
+LEAF = 4
 
 
 def _col(c) -> Column:
@@ -59,21 +58,22 @@ def pattern_compiles(pattern) -> Column:
 class PatternSet:
     """Matching against a known, bounded set of pattern texts.
 
-    ``match(value, pattern)`` dispatches on the pattern text to a literal
-    regex, so each distinct pattern is compiled once per task instead of
-    once per row. Patterns outside the set fall back to the per-row form.
+    Patterns outside the set are compiled for each row.
     """
 
     def __init__(self, patterns):
-        distinct = sorted({p for p in patterns if p is not None})
-        self.patterns = distinct if len(distinct) <= MAX_LITERAL_PATTERNS else []
+        self.patterns = sorted({p for p in patterns if p is not None}, key=lambda p: p.encode())
 
     def match(self, value, pattern) -> Column:
-        value, pattern = _col(value), _col(pattern)
-        if not self.patterns:
-            return match_value(value, pattern)
-        expr = None
-        for p in self.patterns:
-            hit = F.regexp_like(value, F.lit(PATTERN_FLAGS + p))
-            expr = F.when(pattern == F.lit(p), hit) if expr is None else expr.when(pattern == F.lit(p), hit)
-        return expr.otherwise(match_value(value, pattern))
+        """``match_value`` of a value and a column of pattern texts."""
+        return self._among(self.patterns, _col(value), _col(pattern))
+
+    def _among(self, patterns: list[str], value: Column, pattern: Column) -> Column:
+        if len(patterns) > LEAF:
+            middle = len(patterns) // 2
+            return (F.when(pattern < F.lit(patterns[middle]), self._among(patterns[:middle], value, pattern))
+                    .otherwise(self._among(patterns[middle:], value, pattern)))
+        found = match_value(value, pattern)
+        for p in reversed(patterns):
+            found = F.when(pattern == F.lit(p), match_value(value, p)).otherwise(found)
+        return found

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.plans import catalog as C
-from reelhouse.session import work_path
+from reelhouse.session import stored, work_path
 
 
 def scan_ids(listing: DataFrame) -> list:
@@ -14,13 +14,43 @@ def scan_ids(listing: DataFrame) -> list:
     return [r[0] for r in listing.select("scan_id").distinct().orderBy("scan_id").collect()]
 
 
-def apply_scan(spark: SparkSession, catalog_dir: str | None, listing: DataFrame,
+# The catalog lies in so many parts, told apart by the files' folders.
+BUCKETS = 256
+
+
+def bucket_of(path) -> Column:
+    """The part of the catalog that holds a path; a folder's files share it."""
+    return F.pmod(F.xxhash64(F.regexp_extract(path, "(?s)^(.*)/", 1)), F.lit(BUCKETS)).cast("int")
+
+
+def read_catalog(spark: SparkSession, version: str) -> DataFrame:
+    """All rows of one version of the catalog."""
+    parts = [r["part"] for r in spark.read.parquet(f"{version}/parts").select("part").distinct().collect()]
+    return spark.read.parquet(*parts).select(*C.CATALOG_COLUMNS)
+
+
+def apply_scan(spark: SparkSession, version: str | None, listing: DataFrame,
                libraries: DataFrame, scan_id, out_dir: str) -> str:
-    """Upsert one scan into the catalog stored at ``catalog_dir`` (none for
-    an empty catalog) and write the new version to ``out_dir``."""
-    batch = C.scan_batch(listing.where(F.col("scan_id") == F.lit(scan_id)), libraries)
-    current = spark.read.parquet(catalog_dir) if catalog_dir else None
-    C.upsert_catalog(current, batch).write.mode("overwrite").parquet(out_dir)
+    """Upsert one scan into a version of the catalog (none for an empty one)
+    and write the new version to ``out_dir``.
+
+    Only the buckets that the scan has files in are read and written. The list
+    ``parts`` of a version says where each bucket lies, if need be in the
+    folders of older versions, so these have to stay. Nothing written before is
+    changed, so a scan that was cut off can simply be applied again.
+    """
+    batch = stored(C.scan_batch(listing.where(F.col("scan_id") == F.lit(scan_id)), libraries)
+                   .withColumn("bucket", bucket_of("path")), "scan-batch")
+    touched = {r["bucket"] for r in batch.select("bucket").distinct().collect()}
+    old = [] if version is None else spark.read.parquet(f"{version}/parts").collect()
+    replaced = [r["part"] for r in old if r["bucket"] in touched]
+    current = spark.read.parquet(*replaced).select(*C.CATALOG_COLUMNS) if replaced else None
+    (C.upsert_catalog(current, batch.drop("bucket")).withColumn("bucket", bucket_of("path"))
+     .repartition("bucket", F.pmod(F.xxhash64("path"), F.lit(8)))
+     .write.mode("overwrite").partitionBy("bucket").parquet(f"{out_dir}/rows"))
+    parts = [(r["bucket"], r["part"]) for r in old if r["bucket"] not in touched]
+    parts += [(b, f"{out_dir}/rows/bucket={b}") for b in sorted(touched)]
+    spark.createDataFrame(parts, "bucket int, part string").coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/parts")
     return out_dir
 
 
@@ -39,7 +69,7 @@ def build_catalog(spark: SparkSession, tables, base_dir: str | None = None) -> D
                              f"{base}/v{i:05d}")
     if current is None:
         raise ValueError("the listing holds no scans")
-    return C.finish_catalog(spark.read.parquet(current), ids[-1])
+    return C.finish_catalog(read_catalog(spark, current), ids[-1])
 
 
 def write_probe_tables(spark: SparkSession, root: str, tracks_dir: str,

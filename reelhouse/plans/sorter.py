@@ -8,7 +8,7 @@ share are flagged and never moved onto each other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.paths import normalized_root
@@ -57,8 +57,9 @@ def sort_plan(files: DataFrame, tracks: DataFrame, libraries: DataFrame) -> Data
             .withColumn("resolution", resolution_bucket("width", "height"))
             .withColumn("target_path", F.concat("_root", F.lit(f"/{SORTED_FOLDER}/"), "shape",
                                                 F.lit("/"), "resolution", F.lit("/"), "file_name")))
-    claims = Window.partitionBy("target_path")
-    return rows.withColumn("collision", F.count("*").over(claims) > 1).select(
+    # Files outside every library have no target and collide with nothing.
+    claims = rows.where(F.col("target_path").isNotNull()).groupBy("target_path").agg((F.count("*") > 1).alias("collision"))
+    return rows.join(claims, "target_path", "left").withColumn("collision", F.coalesce("collision", F.lit(False))).select(
         "path", "library_id", "width", "height", "shape", "resolution", "target_path", "collision")
 
 

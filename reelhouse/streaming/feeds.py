@@ -16,7 +16,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from reelhouse.plans import catalog as C
 from reelhouse.plans import pending as PD
@@ -63,16 +62,6 @@ def _batch_dir(base: str, batch_id: int) -> str:
     return f"{base}/batch={batch_id:09d}"
 
 
-def _read_batches(spark: SparkSession, base: str, schema: str, before: int | None = None) -> DataFrame:
-    """All batch folders written below ``base`` (optionally only those
-    before batch ``before``), or an empty frame when there are none."""
-    try:
-        df = spark.read.option("basePath", base).parquet(base)
-    except AnalysisException:
-        return spark.createDataFrame([], schema + ", batch long")
-    return df if before is None else df.where(F.col("batch") < before)
-
-
 # ---------------------------------------------------------------------------
 # Result log streams
 
@@ -188,35 +177,57 @@ def probe_ingest_stream(spark: SparkSession, paths: StreamPaths) -> tuple[DataFr
 # ---------------------------------------------------------------------------
 # Listing stream
 
+# An empty file of this name and a scan id, put beside the landed files, tells
+# that the scan has landed whole. Readers of the folder pass over it.
+COMPLETE = "_complete-"
+
+
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+
+
+def mark_complete(spark: SparkSession, landing: str, scan_id: int) -> None:
+    """Say that all files of a scan have landed."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{landing}/{COMPLETE}{scan_id}")
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, True).close()
+
 
 def pending_feed_stream(spark: SparkSession, paths: StreamPaths, libraries: DataFrame,
-                        book: PolicyBook) -> DataFrame:
+                        book: PolicyBook, files_per_batch: int = 64) -> DataFrame:
     """Emit each file the first time it is pending as of a scan.
 
-    Each micro-batch holds whole scans. For each scan in order, the pending
-    set as of that scan is computed from that scan's rows alone and anti
-    joined with everything emitted by earlier batches, so a restart after a
-    stop never emits a path twice.
+    A scan may land as any number of files. Its rows are held until it is
+    marked complete (``mark_complete``); scans are then taken in the order of
+    their ids. The pending set as of a scan is anti joined with what earlier
+    scans emitted, and written to a folder of its own. A restart goes on with
+    the first scan that has no finished folder, so no path is emitted twice.
     """
-    emitted_dir = paths.output
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        scans = [r[0] for r in batch.select("scan_id").distinct().orderBy("scan_id").collect()]
-        seen = _read_batches(spark, emitted_dir, "path string, first_scan long, library_id int, "
-                                                 "policy_id int", before=batch_id).select("path")
-        out = None
-        for scan in scans:
-            files = C.scan_files(batch, libraries, scan_id=scan)
-            pending = (PD.pending_files(files, libraries, book)
-                       .select("path", F.lit(scan).cast("long").alias("first_scan"),
-                               "library_id", "policy_id"))
-            new = pending.join(seen, "path", "left_anti")
-            if out is not None:
-                new = new.join(out.select("path"), "path", "left_anti")
-            out = new if out is None else out.unionByName(new)
-        if out is not None:
-            out.write.mode("overwrite").parquet(_batch_dir(emitted_dir, batch_id))
-
-    run_available(read_landing(spark, "file_listing", paths.landing).writeStream
-                  .option("checkpointLocation", paths.checkpoint).foreachBatch(write))
-    return spark.read.option("basePath", emitted_dir).parquet(emitted_dir).drop("batch")
+    held, emitted = f"{paths.output}/held", f"{paths.output}/emitted"
+
+    def hold(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("scan", F.col("scan_id")).write.mode("overwrite").partitionBy("scan")
+         .parquet(_batch_dir(held, batch_id)))
+
+    run_available(read_landing(spark, "file_listing", paths.landing, files_per_batch).writeStream
+                  .option("checkpointLocation", paths.checkpoint).foreachBatch(hold))
+
+    done = [int(n.partition("=")[2]) for n in _names(spark, emitted) if "_SUCCESS" in _names(spark, f"{emitted}/{n}")]
+    complete = sorted(int(n.removeprefix(COMPLETE)) for n in _names(spark, paths.landing) if n.startswith(COMPLETE))
+    schema = "path string, first_scan long, library_id int, policy_id int"
+    for scan in complete:
+        if scan in done:
+            continue
+        rows = (spark.read.option("basePath", held).parquet(held).where(F.col("scan") == scan)
+                .select(*SCHEMAS["file_listing"].fieldNames()))
+        new = PD.pending_files(C.scan_files(rows, libraries, scan_id=scan), libraries, book).select(
+            "path", F.lit(scan).cast("long").alias("first_scan"), "library_id", "policy_id")
+        if done:
+            seen = spark.read.schema(schema).parquet(*(f"{emitted}/scan={s}" for s in done))
+            new = new.join(seen.select("path"), "path", "left_anti")
+        new.write.mode("overwrite").parquet(f"{emitted}/scan={scan}")
+        done.append(scan)
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*(f"{emitted}/scan={s}" for s in done))
