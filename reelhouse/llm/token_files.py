@@ -62,13 +62,15 @@ class WaveletMatrix:
 
     def values(self) -> np.ndarray:
         """The whole sequence, by undoing the planes' orders from the lowest."""
-        out = np.zeros(self.length, np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        out = np.zeros(self.length, kind)
         for shift, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
             ones = np.unpackbits(plane, count=self.length, bitorder="little").view(bool)
             back = np.empty_like(out)
-            back[~ones], back[ones] = out[:zeros], out[zeros:] | np.uint32(1 << shift)
+            # Places are a good deal faster here than masks.
+            back[np.flatnonzero(~ones)], back[np.flatnonzero(ones)] = out[:zeros], out[zeros:] | kind(1 << shift)
             out = back
-        return out
+        return out.astype(np.uint32)
 
     def ones_before(self, level: int, places: np.ndarray) -> np.ndarray:
         """Rank: ones of a plane before each place."""

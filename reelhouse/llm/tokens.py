@@ -21,13 +21,15 @@ def tokenizer_path(path: str | None = None) -> str:
 class TokenIds(dict):
     """Encodes texts with a byte-level tokenizer, each distinct word once.
 
-    Such a tokenizer never joins a space to what stands before it, so a text
-    may be cut before any space and encoded piece by piece, except inside a
-    run of white space; texts where a cut would fall there are encoded whole.
+    Such a tokenizer never joins white space to what stands before it, so a
+    text may be cut before any space or line break and encoded piece by piece,
+    except inside a longer run of white space; texts where a cut would fall
+    there are encoded whole.
     So are texts that hold one of the vocabulary's added tokens, such as
     ``<|endoftext|>``, which the tokenizer takes out before it looks for words.
-    The dict maps a word, as it follows a space, to its number. Of more than
-    ``LIMIT`` words, only those that were used again stay.
+    The dict maps a word, as it follows a space or with the line break that it
+    follows, to its number. Of more than ``LIMIT`` words, only those that were
+    used again stay.
     """
 
     LIMIT = 1_000_000
@@ -41,9 +43,9 @@ class TokenIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
-        # Byte-level vocabularies write a space as this letter.
+        # Byte-level vocabularies write a space and a line break as these letters.
         self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.spaced[[number for token, number in vocabulary.items() if token.startswith("\u0120")]] = True
+        self.spaced[[number for token, number in vocabulary.items() if token.startswith(("\u0120", "\u010A"))]] = True
         self.end_id = end_id
         self.forget()
 
@@ -74,7 +76,7 @@ class TokenIds(dict):
         return len(self.size) + len(self.new) - 1
 
     def __missing__(self, word: str) -> int:
-        value = self[word] = self.number(" " + word)
+        value = self[word] = self.number(word if word[:1] == "\n" else " " + word)
         return value
 
     def head(self, word: str) -> int:
@@ -93,8 +95,8 @@ class TokenIds(dict):
         """Encode the new pieces; ``opens`` and ``closes`` mark those with
         white space next to the cuts before and after them."""
         new, n = self.new, len(self.new)
-        # A word after a space, and with no other, begins at the one id with a space.
-        word = np.fromiter((x[:1] == " " and x[1:] == x[1:].strip() != "" and " " not in x[1:] for x in new), bool, n)
+        # A word after white space, and with no other, begins at the one id with a space or line break.
+        word = np.fromiter((x[:1] in (" ", "\n") and x[1:].split() == [x[1:]] for x in new), bool, n)
         words, others = np.flatnonzero(word), np.flatnonzero(~word)
         opens, closes = np.zeros(n, bool), np.zeros(n, bool)
         opens[others] = [not new[k][1:2].strip() for k in others]
@@ -121,19 +123,20 @@ class TokenIds(dict):
             if text and any(token in text for token in self.added):
                 rows.append(np.array([self.number(text), 0]))
                 continue
-            head, *rest = (text or "").split(" ")
+            head, *rest = (text or "").replace("\n", " \n").split(" ")
             row = np.empty(len(rest) + 2, np.int64)
             row[0], row[-1] = self.head(head), 0
             row[1:-1] = np.fromiter(map(self.__getitem__, rest), np.int64, len(rest))
             rows.append(row)
         if self.new:
             self.learn()
-        for k, row in enumerate(rows):
-            if (self.closes[row[:-2]] & self.opens[row[1:-1]]).any():
+        words = np.concatenate([np.empty(0, np.int64), *rows])
+        inside = np.flatnonzero(self.closes[words[:-1]] & self.opens[words[1:]])
+        if len(inside):
+            for k in np.unique(np.searchsorted(np.cumsum([len(r) for r in rows]), inside, side="right")):
                 rows[k] = np.array([self.number(texts[k]), 0])
-        if self.new:
             self.learn()
-        words = np.concatenate([np.empty(0, np.int64), *rows])
+            words = np.concatenate(rows)
         self.uses += np.bincount(words, minlength=len(self.uses))
         size = self.size[words]
         ends = np.concatenate([[0], np.cumsum(size)])
