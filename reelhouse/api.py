@@ -20,6 +20,7 @@ from reelhouse.plans import probes as PR
 from reelhouse.plans import results as R
 from reelhouse.plans import schedule as SC
 from reelhouse.plans import sorter as S
+from reelhouse.plans.reclaim import reclaim_plan
 from reelhouse.plans.repair import repair_plan
 from reelhouse.plans.selection import Selection, pattern_stats
 from reelhouse.plans.subtitles import lost_subtitles
@@ -447,6 +448,13 @@ def undo_run(spark, root, run_id: str | None = None):
     return R.undo_plan(materialize(_ledger_rows(t)), _files(t), run_id)
 
 
+def reclaim_originals_run(spark, root):
+    """Which kept originals can go, since their outputs prove complete, and
+    why the others have to stay."""
+    t = _t(spark, root)
+    return reclaim_plan(_files(t), t.libraries, _book(t), _ledger_rows(t), t.probes)
+
+
 def published_still_pending(spark, root):
     t = _t(spark, root)
     files = _files(t)

@@ -81,7 +81,35 @@ ENTRIES = "array<struct<key:string,value:string>>"
 _NODES = "array<struct<key:string,value:variant,members:map<string,variant>>>"
 
 
-def _flatten_sql(source: str) -> str:
+# A member name with a dot in it, or one that may have an escaped dot.
+DOTTED_NAME = r'\.[^"]*(?:\\"[^"]*)*"\s*:|\\u002[eE]'
+
+
+def _ordered_leaves_sql(source: str, text: str) -> str:
+    """SQL text of the leaves of ``source`` in the order of its JSON ``text``.
+
+    VARIANT sorts the members of an object by name; ``from_json`` keeps their
+    order. So each node carries its text, and its place: the positions of the
+    members on the way to it.
+    """
+    members = "try_variant_get(n.value, '$', 'map<string,variant>')"
+    texts = "from_json(n.text, 'map<string,string>')"
+    root = (f"named_struct('key', cast(null as string), 'value', {source}, 'text', {text}, "
+            f"'place', cast(array() as array<int>))")
+    children = (f"flatten(transform(filter(acc.nodes, n -> {members} is not null), n -> transform(map_keys({texts}), "
+                f"(k, i) -> named_struct('key', concat_ws('.', n.key, k), 'value', try_element_at({members}, k), "
+                f"'text', try_element_at({texts}, k), 'place', concat(n.place, array(i))))))")
+    leaves = (f"transform(filter(acc.nodes, n -> {members} is null and try_variant_get(n.value, '$', 'array<variant>') is null), "
+              f"n -> named_struct('place', n.place, 'key', n.key, 'value', coalesce(try_variant_get(n.value, '$', 'string'), '')))")
+    start = (f"named_struct('nodes', array({root}), 'leaves', "
+             f"cast(array() as array<struct<place:array<int>,key:string,value:string>>))")
+    levels = f"length({text}) - length(replace({text}, '{{', '')) + 1"
+    found = (f"aggregate(sequence(1, {levels}), {start}, (acc, lvl) -> named_struct('nodes', {children}, "
+             f"'leaves', concat(acc.leaves, {leaves})), acc -> array_sort(acc.leaves))")
+    return f"transform({found}, e -> named_struct('key', e.key, 'value', e.value))"
+
+
+def _flatten_sql(source: str, text: str | None = None) -> str:
     """SQL text of ``flatten_entries`` over the VARIANT column ``source``.
 
     Written as one SQL expression so it is parsed in a single call; built
@@ -108,20 +136,21 @@ def _flatten_sql(source: str) -> str:
     step = (f"(acc, lvl) -> CASE WHEN size(acc.nodes) = 0 THEN acc ELSE "
             f"named_struct('nodes', {children}, 'leaves', concat(acc.leaves, {leaves})) END")
     # No document nests objects deeper than it has opening braces.
-    text = f"to_json({source})"
-    levels = f"coalesce(length({text}) - length(replace({text}, '{{', '')), 0)"
+    plain = f"to_json({source})"
+    levels = f"coalesce(length({plain}) - length(replace({plain}, '{{', '')), 0)"
     flat = f"aggregate(sequence(0, {levels}), {start}, {step}, acc -> acc.leaves)"
     # Two leaves share a dotted key only when a member name holds a '.'; then
     # the last entry of each key is kept, in the order of last occurrence.
     # The flattened array is bound once as the lambda variable f.
-    keep_last = (f"aggregate(f, {no_leaves}, "
+    ordered = "f" if text is None else f"CASE WHEN {text} IS NULL THEN f ELSE {_ordered_leaves_sql(source, text)} END"
+    keep_last = (f"aggregate({ordered}, {no_leaves}, "
                  f"(acc, e) -> concat(filter(acc, a -> a.key != e.key), array(e)))")
     return (f"element_at(transform(array({flat}), f -> CASE WHEN "
             f"size(array_distinct(transform(f, e -> e.key))) = size(f) THEN f "
             f"ELSE {keep_last} END), 1)")
 
 
-def flatten_entries(source: str) -> Column:
+def flatten_entries(source: str, text: str | None = None) -> Column:
     """Every scalar leaf of the JSON object in column ``source`` reached
     through objects only, as array<struct<key, value>>.
 
@@ -129,13 +158,14 @@ def flatten_entries(source: str) -> Column:
     ``scalar_text``. Arrays and all they hold give nothing, as does an empty
     object; a non-object gives an empty array. When two leaves give the
     same dotted key (a member name that itself contains '.'), the later
-    entry wins.
+    entry wins: the later one in the document, if ``text`` is an SQL
+    expression of its JSON text, and else the later one by name.
 
     The object is walked breadth first by a fold over as many levels as the
     document can have. Its accumulator carries the current level's nodes, so
     each level is computed once, and levels beyond the last cost nothing.
     """
-    return F.expr(_flatten_sql(f"`{source}`"))
+    return F.expr(_flatten_sql(f"`{source}`", text))
 
 
 def flatten_map(source: str) -> Column:
@@ -143,6 +173,6 @@ def flatten_map(source: str) -> Column:
     return F.map_from_entries(flatten_entries(source))
 
 
-def with_flattened(df: DataFrame, source: str, out: str) -> DataFrame:
+def with_flattened(df: DataFrame, source: str, out: str, text: str | None = None) -> DataFrame:
     """``df`` with column ``out`` = ``flatten_entries`` of column ``source``."""
-    return df.withColumn(out, flatten_entries(source))
+    return df.withColumn(out, flatten_entries(source, text))

@@ -109,13 +109,16 @@ def latest_probes(probes: DataFrame) -> DataFrame:
 def explode_tracks(probes: DataFrame, *keep: str) -> DataFrame:
     """Tracks of each path's latest usable probe, with flattened attributes
     and the columns ``keep`` of the probe."""
-    usable = latest_probe(probes).where("valid")
+    # Only names with a dot can repeat a flattened key; then the text tells which came last.
+    usable = latest_probe(probes).where("valid").withColumn(
+        "_text", F.when(F.col("probe_json").rlike(J.DOTTED_NAME), F.col("probe_json")))
     t = F.col("_t")
-    tracks = _track_elements(usable, "path", *keep).select(
-        "path", "track_pos", *keep, "_t",
+    tracks = _track_elements(usable, "path", "_text", *keep).select(
+        "path", "track_pos", *keep, "_t", "_text",
         J.int_value(J.member(t, "index")).alias("stream_index"),
         J.string_value(J.member(t, "codec_type")).alias("codec_type"))
-    return (J.with_flattened(tracks, "_t", "_attrs")
+    text = "try_element_at(from_json(_text, 'streams array<string>').streams, track_pos + 1)"
+    return (J.with_flattened(tracks, "_t", "_attrs", text)
             .select("path", "track_pos", "stream_index", "codec_type",
                     F.map_from_entries("_attrs").alias("attrs"), *keep))
 

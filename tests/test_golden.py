@@ -214,6 +214,78 @@ def test_flatten_json(spark, tmp_path):
                    ".".join(["tags.far", *"x" * 30]): "bottom"}
 
 
+def test_the_later_of_two_equal_dotted_keys_counts(spark, tmp_path):
+    tracks = {"last": [{"a": {"b": "nested"}, "a.b": "later"}],
+              "first": ["no track", {"a.b": "early", "z": [1], "a": {"b": "nested", "c": "{}"}}],
+              "deep": [{"x": {"y.z": 1, "y": {"z": 2}}, "x.y": {"z": 3}, "x.y.z": 4, "a\".b": {"": 5}}],
+              "deep_first": [{"x.y.z": 4, "x.y": {"z": 3}, "x": {"y": {"z": 2}, "y.z": 1}}]}
+    root = write_tables(spark, str(tmp_path), libraries=[(1, "v", "/v", 1, True)],
+                        policies=[(1, policy(["mkv"], "mkv", [VIDEO_RULE]))], listing=[(f"/v/{k}.mkv",) for k in tracks],
+                        probes=[(f"/v/{k}.mkv", probe_doc(*t)) for k, t in tracks.items()])
+    got = {(r["path"][3:-4], r["key"]): r["value"] for r in api.flatten_json(spark, root).collect()}
+    assert got == {("last", "a.b"): "later", ("first", "a.b"): "nested", ("first", "a.c"): "{}",
+                   ("deep", "x.y.z"): "4", ("deep", "a\".b."): "5", ("deep_first", "x.y.z"): "1"}
+
+
+def test_tracks_and_preferences(spark, selection_root):
+    """Grouped tracks, the audit of preferences, and the choice that ignores them."""
+    groups = {(r["path"], r["codec_type"]): (r["n_tracks"], r["positions"]) for r in api.group_tracks(spark, selection_root).collect()}
+    assert groups["/a/both.mkv", "audio"] == (2, [0, 1])
+    assert groups["/a/muxed.mkv", "audio"] == (1, [1]) and groups["/a/muxed.mkv", "video"] == (1, [0])
+    assert not [k for k in groups if k[0] == "/a/failed.mkv"]
+    first = _by_path(api.select_first_track(spark, selection_root).where("codec_type = 'audio'"), "track_pos")
+    assert {k: first[k] for k in ("both", "rate", "muxed")} == {"both": (0,), "rate": (0,), "muxed": (1,)}
+    audit = {(r["path"], r["track_pos"], r["key"]): (r["pattern"], r["matched"]) for r in api.match_preferences(spark, selection_root).collect()}
+    assert audit["/a/language.mkv", 0, "tags.language"] == ("^(deu|eng)$", True)
+    assert audit["/a/language.mkv", 0, "tags.title"] == ("(?i)speaker", False)
+    assert audit["/a/both.mkv", 0, "tags.title"] == ("(?i)speaker", False)  # the track has no title
+    assert audit["/a/both.mkv", 1, "sample_rate"] == ("^48000$", False)
+    assert len([k for k in audit if k[0] == "/a/both.mkv"]) == 6
+
+
+def test_changed_policy(spark, selection_root):
+    """Under the fifth policy, a film's only sound track is kept, and its pictures are not."""
+    diff = _by_path(api.policy_change_impact(spark, selection_root, library_id=1, policy_id=5),
+                    "old_selected", "new_selected", "old_mux_mode", "new_mux_mode", "changed")
+    assert diff["muxed"] == ("video:0:copy,audio:1:copy", "audio:1:transcode", "mux", "rename", True)
+    assert diff["failed"] == ("", "", "none", "none", False)
+    assert "ogg" not in diff  # another library's file
+
+
+@pytest.fixture(scope="module")
+def progress_root(spark, tmp_path_factory):
+    """Three libraries, of which one is closed and one has a policy that is not valid."""
+    files = ["/lib/a/x.avi", "/lib/a/x.mp4", "/lib/a/y.mp4", "/lib/a/z.mkv", "/lib/a/n.txt",
+             "/lib/b/k.avi", "/lib/b/k.mkv", "/lib/b/.done.avi", "/lib/b/done.mkv", "/lib/b/.lost.mp4",
+             "/lib/b/.w__transcoding(R)__video.mkv", "/shut/a.avi", "/bad/a.avi", "/bad/.a.avi"]
+    published = [(k, "R", path, "publish", None, None, 1, "ok", None, ts(at), ts(at), "w", None, None, ts(at))
+                 for k, (path, at) in enumerate([("/lib/a/y.mp4", -5), ("/lib/a/z.mkv", -200), ("/lib/a/x.avi", 3)])]
+    return write_tables(
+        spark, str(tmp_path_factory.mktemp("progress")),
+        libraries=[(1, "films", "/lib", 1, True), (2, "shut", "/shut", 1, False), (3, "bad", "/bad", 2, True), (4, "none", "/n", 9, True)],
+        policies=[(1, policy(["avi", "mp4", "mkv"], "mkv", [VIDEO_RULE])), (2, "{}")],
+        listing=[(f,) for f in files], results=published)
+
+
+def test_progress_and_readiness(spark, progress_root):
+    folders = {r["folder"]: (r["library_id"], r["n_media"], r["n_pending"], r["n_done"], r["done_share"])
+               for r in api.folder_progress(spark, progress_root).collect()}
+    assert folders == {"/lib/a/": (1, 4, 4, 0, 0.0), "/lib/b/": (1, 3, 2, 1, 1 / 3)}
+    ready = {r["library_id"]: (r["policy_valid"], r["n_current"], r["n_pending"], r["ready"])
+             for r in api.library_readiness(spark, progress_root).collect()}
+    assert ready == {1: (True, 11, 6, True), 2: (True, 1, 0, False), 3: (False, 2, 0, False), 4: (False, 0, 0, False)}
+
+
+def test_collisions_orphans_and_repeated_plans(spark, progress_root):
+    hits = {r["final_path"]: (r["n_claims"], r["sources"], r["occupied"]) for r in api.target_collisions(spark, progress_root).collect()}
+    assert hits == {"/lib/a/x.mkv": (2, ["/lib/a/x.avi", "/lib/a/x.mp4"], False),
+                    "/lib/b/k.mkv": (2, ["/lib/b/k.avi", "/lib/b/k.mkv"], hits["/lib/b/k.mkv"][2])}
+    orphans = [tuple(r) for r in api.orphan_markers(spark, progress_root).collect()]
+    assert orphans == [("/lib/b/.lost.mp4", 1, "/lib/b/lost.mkv")]
+    again = [(r["path"], r["run_id"]) for r in api.published_still_pending(spark, progress_root).collect()]
+    assert again == [("/lib/a/y.mp4", "R")]
+
+
 def test_policy_validation(spark, tmp_path):
     good = json.loads(policy(["mkv"], "mkv", [VIDEO_RULE]))
     docs = {
