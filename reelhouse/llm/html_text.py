@@ -6,7 +6,8 @@ blocks that are mostly links; long blocks with a running text's share of stop
 words are good. An article element that holds much of the page's text speaks
 for its blocks, which then need neither length nor stop words; a teaser does
 not. Short blocks without such signs stay open, and in the second pass take
-the label of the nearest decided neighbour.
+the label of the nearest decided neighbour. Stop words are known for a few
+languages; where a page's text has next to none, length alone speaks for a block.
 """
 
 from __future__ import annotations
@@ -23,15 +24,20 @@ from pyspark.sql import functions as F
 
 # A comment, a declaration, or a tag with its attributes (quoted values may hold ">").
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.DOTALL)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
-RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math", "object"}
+RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "annotation", "object"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div", "dl",
           "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "head", "header",
           "hr", "html", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "tfoot",
           "thead", "tr", "ul"}
 CELLS = {"br", "td", "th", "option"}
+# A new one of these ends an open one of those, unless the list or table that it belongs to is a new one.
+ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}),
+        "option": ({"option"}, {"select"})}
+# Parts that an id can name. Elsewhere it is the target of a link.
+NAMED_BY_ID = {"div", "ul", "ol", "table", "section"}
 FRAME = {"nav", "menu", "footer", "aside", "button", "select", "dialog", "fieldset", "head"}
 FRAME_WORD = re.compile(
     r"ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|gdpr|legal|menu|modal|nav|navbar"
@@ -51,10 +57,14 @@ STOP_WORDS = frozenset(
     "sont sur un une vous "
     "al como con del el ella esta este fue ha las lo los más me no para pero por se sin su sus una y yo".split())
 
+COPYRIGHT = re.compile(r"(?:©|\(c\)|copyright)\s*(?:©|\(c\)|\d{4})|©|.*\ball rights reserved\b", re.IGNORECASE)
+
 LONG, SHORT = 200, 70
 # An article counts from this part of the largest one's text, or of the text outside articles.
 MUCH = 0.25
 ENOUGH_STOP_WORDS, MOSTLY_LINKS = 0.25, 0.5
+# With fewer stop words in all, a page is in none of their languages.
+FEW_STOP_WORDS = 0.1
 
 
 class Place(NamedTuple):
@@ -102,6 +112,15 @@ def blocks_of(html: str) -> list[tuple[str, Place, float]]:
         if stack[-1][2]:
             linked += len(text.strip())
 
+    def end_open(name: str) -> None:
+        """End the elements that browsers end before a new one of this name."""
+        ended, within = ENDS.get(name, ((), ()))
+        for depth in range(len(stack) - 1, 0, -1):
+            if stack[depth][0] in ended or (stack[depth][0] == "p" and name in BLOCKS):
+                del stack[depth:]
+            elif stack[depth][0] in within or (not ended and stack[depth][0] in BLOCKS):
+                break
+
     while found := TAG.search(html, at):
         take(html[at:found.start()])
         at, name = found.end(), (found[2] or "").lower()
@@ -118,19 +137,29 @@ def blocks_of(html: str) -> list[tuple[str, Place, float]]:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
         elif name and name not in VOID and not found[3].endswith("/"):
+            if name in BLOCKS or name in ENDS:
+                end_open(name)
             _, (framed, named, article, nested), link = stack[-1]
             if name in ("article", "main"):
                 articles += 1
                 article, named, nested = articles, False, articles if named else nested
             elif name not in ("html", "body"):
                 framed = framed or name in FRAME or (name == "header" and not article)
-                named = named or name == "form" or names_frame(" ".join("".join(x) for x in NAMES.findall(found[3])))
+                by_id = name in NAMED_BY_ID and not (name == "section" and article)
+                names = ["".join(x[1:]) for x in NAMES.findall(found[3]) if by_id or x[0].lower() != "id"]
+                named = named or name == "form" or names_frame(" ".join(names))
             stack.append((name, Place(framed, named, article, nested), link or name == "a"))
     take(html[at:])
     close()
     return out
 
 
+def stop_words(text: str) -> tuple[int, int]:
+    """How many of a text's words are stop words, and how many it has."""
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?") in STOP_WORDS for w in words), len(words)
+
+
 def first_labels(blocks: list[tuple[str, Place, float]], ignore_names: bool) -> list[bool | None]:
     """Good, bad or open, for each block."""
     # An article in a part framed by name is the page's own if it outweighs all text outside such parts.
@@ -146,17 +175,25 @@ def first_labels(blocks: list[tuple[str, Place, float]], ignore_names: bool) ->
         if not out:
             articles[place.article] += len(text)
     enough = MUCH * max(articles.values(), default=0)
+    counts = [(0, 0) if out else stop_words(text) for (text, *_), out in zip(blocks, bad)]
+    known = sum(n for n, _ in counts) >= FEW_STOP_WORDS * sum(n for _, n in counts)
     labels: list[bool | None] = []
-    for (text, place, _), out in zip(blocks, bad):
-        words = text.lower().split()
+    for (text, place, links), out, (stops, words) in zip(blocks, bad, counts):
         if out:
             labels.append(False)
         elif place.article and articles[place.article] >= enough:
             labels.append(True)
-        elif len(text) >= SHORT and sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= ENOUGH_STOP_WORDS * len(words):
-            labels.append(True)
+        elif len(text) < LONG and COPYRIGHT.match(text):
+            labels.append(False)
+        elif known:
+            running = len(text) >= SHORT and stops >= ENOUGH_STOP_WORDS * words
+            labels.append(True if running else False if len(text) >= LONG and links else None)
         else:
-            labels.append(False if len(text) >= LONG else None)
+            # Scripts without spaces say as much in a third of the letters.
+            labels.append(True if len(text) >= (SHORT if len(text) < 15 * words else SHORT // 3) else None)
+    if True not in labels and sum(len(text) for (text, *_), label in zip(blocks, labels) if label is None) >= LONG:
+        # Nothing but short blocks, as in a list of ingredients.
+        labels = [label is None for label in labels]
     return labels
 
 

@@ -52,6 +52,30 @@ def test_comments_in_article_elements():
     assert main_text(page).startswith((RUN * 2).strip()) and main_text(page).count("history") == 2
 
 
+def test_link_targets_and_formulas_in_an_article():
+    page = f"""<article><h2 id="search">Search</h2><p>{RUN}</p><section id="related"><p>Related work where <math><mi>a</mi><mo>=</mo>
+    <mi>b</mi><annotation>a=b</annotation></math> holds.</p></section><section class="related"><p>{RUN}</p></section></article>"""
+    assert main_text(page) == f"Search\n{RUN.strip()}\nRelated work where a= b holds."
+
+
+def test_elements_without_end_tags():
+    page = f"""<article><p class="share">Tell all<p>{RUN}<ul><li>First<li class="share">Send<li>Second<ul><li class=ads>Buy<li>Inner</ul>
+    <li>Third</ul><dl><dt class="promo">Now<dd>Meaning</dl><table><tr class=ads><td>Buy<tr><td>1<td>2</table></article>"""
+    assert main_text(page) == "\n".join([RUN.strip(), "First", "Second", "Inner", "Third", "Meaning", "1 2"])
+
+
+def test_other_languages_and_lists_without_an_article_element():
+    japanese = "この町の歴史は古く、川のほとりに最初の家が建てられたのは千年以上前のことである。"
+    assert main_text(f"<ul><li><a href=1>ホーム</a></ul><h1>町</h1><p>{japanese * 4}</p><p>{japanese}</p><p>© 町</p>") == "\n".join(
+        ["町", japanese * 4, japanese])
+    items = [f"{k}00 g flour, sifted" for k in range(1, 15)]
+    assert main_text("<nav>Home</nav><ul>" + "".join(f"<li>{x}</li>" for x in items) + "</ul>") == "\n".join(items)
+
+
+def test_copyright_line_after_a_short_paragraph():
+    assert main_text(f"<p>{RUN}</p><p>The end.</p><p>© 2020 Us</p><p>Copyright 2020 Us. All rights reserved.</p>") == f"{RUN.strip()}\nThe end."
+
+
 def test_odd_rows(spark):
     rows = [(1, "u", None), (2, None, ""), (None, "u", "<p>"), (3, "u", "<article><p>a < b & c <i>d</article>"),
             (3, "u", "<article><p>a < b & c <i>d</article>"), (4, "u", "<article>" + "<p>word" * 30_000), (5, "u", '<a "' * 20_000)]
