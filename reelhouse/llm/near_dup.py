@@ -308,13 +308,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one
-    with the smallest id. Documents without words stay; rows that repeat both
-    id and text become one."""
+    with the smallest id. Documents without words all stay; of the others, rows
+    that repeat both id and text become one."""
     rows = grouped(docs, id_col, text_col, words, percent)
     first = F.min(F.struct(F.col("_id").isNull().alias("unnamed"), "_id", "text_key")).alias("first")
     wanted = rows.where("root is not null").groupBy("root").agg(first).select("first._id", "first.text_key")
     wanted = wanted.unionByName(rows.where("root is null").select("_id", "text_key"))
-    keyed = docs.select(F.struct("*").alias("doc"), F.col(id_col).cast("long").alias("id"),
-                        F.xxhash64(F.col(text_col).cast("string")).alias("key"))
-    return (keyed.join(wanted, (F.col("key") == F.col("text_key")) & F.col("id").eqNullSafe(F.col("_id")), "left_semi")
-            .dropDuplicates(["key", "id"]).select("doc.*"))
+
+    # Without nulls in its keys, the join leaves equal rows in one partition, so texts are shuffled once.
+    def keys(number: Column, text_key: Column) -> list[Column]:
+        return [text_key.alias("key"), F.coalesce(number, F.lit(0)).alias("number"), number.isNull().alias("unnamed")]
+
+    text = F.col(text_col).cast("string")
+    worded = F.coalesce(text.rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    keyed = docs.where(worded).select(F.struct("*").alias("doc"), *keys(F.col(id_col).cast("long"), F.xxhash64(text)))
+    wanted = wanted.select(*keys(F.col("_id"), F.col("text_key")))
+    return (keyed.join(wanted, ["key", "number", "unnamed"], "left_semi").dropDuplicates(["key", "number", "unnamed"])
+            .select("doc.*").unionByName(docs.where(~worded)))

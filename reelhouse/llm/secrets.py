@@ -107,7 +107,8 @@ def scanned(docs: DataFrame, owner: Column, repository: Column, min_owners: int
 def redacted(docs: DataFrame, owner: Column, repository: Column, min_owners: int = 3, min_repositories: int = 3,
              mark: str = "[secret]", text_col: str = "text") -> DataFrame:
     """``docs`` with live secrets replaced by ``mark``. Only texts that hold
-    a candidate are shuffled; the rest pass through."""
+    a candidate are shuffled; the rest pass through. Every row stays, repeated
+    ones too; null and empty texts are as they were."""
     key = F.xxhash64(F.col(text_col))
     rows = docs.select(F.struct("*").alias("doc"), key.alias("text_key"), owner.alias("owner"),
                        repository.alias("repository"), candidates(F.col(text_col)).alias("found"))

@@ -159,14 +159,20 @@ def severity(docs: DataFrame, model: SeverityModel, text_col: str = "text") -> D
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, grade: Column, max_rows: int = 20_000) -> DataFrame:
     """``id``, ``grade`` and ``text`` of at most ``max_rows`` labelled
-    documents, chosen by a hash of their id. Both tables name it ``doc_id``."""
-    some = (labels.select("doc_id", grade.alias("grade")).where("doc_id is not null and grade is not null")
-            .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id")).limit(max_rows))
-    return docs.join(F.broadcast(some), "doc_id").select(F.col("doc_id").alias("id"), "grade", "text")
+    documents, chosen by a hash of their id. Both tables name it ``doc_id``.
+    Of several grades for an id, the highest counts, and of several texts, the
+    first in their order."""
+    some = (labels.select(F.col("doc_id").alias("id"), grade.alias("grade")).where("id is not null and grade is not null")
+            .groupBy("id").agg(F.max("grade").alias("grade")).orderBy(F.xxhash64("id")).limit(max_rows))
+    return (docs.select(F.col("doc_id").alias("id"), F.col("text").cast("string").alias("text")).join(F.broadcast(some), "id")
+            .groupBy("id").agg(F.max("grade").alias("grade"), F.min("text").alias("text")))
 
 
 def severity_verdicts(docs: DataFrame, labels: DataFrame, reject_from: float = 0.5) -> DataFrame:
     """``docs`` with ``expected_severity`` and ``kept``: false from
-    ``reject_from`` on. The model is fitted on labelled documents first."""
+    ``reject_from`` on. The model is fitted on labelled documents first.
+
+    Every row gets a verdict, repeated rows and null ids included. Null and
+    empty texts are kept. Columns of ``docs`` with these two names are replaced."""
     model = fit_severity(labelled_sample(docs, labels, F.col("toxic")))
     return severity(docs, model).withColumn("kept", F.col("expected_severity") < reject_from)

@@ -27,3 +27,23 @@ def test_stages(spark, documents, tmp_path):
     assert 0 < len(left["mixing"]) <= len(left["secrets"])
     final = corpus_pipeline.run(spark, root)
     assert {r.doc_id for r in final.collect()} == set(left["mixing"])
+
+
+def test_odd_rows_pass_every_stage(spark, documents, tmp_path):
+    """Nulls, repeated rows, columns named like those that operators add, and an empty table."""
+    long = " ".join(f"w{j}" for j in range(300))
+    rows = [(1, long), (1, long), (2, None), (3, ""), (None, None), (None, None), (None, "  "), (None, long + " x"), (4, "one word", None, None)]
+    spark.createDataFrame([(1, 1, 0), (1, 0, 0), (None, 0, None)], "doc_id long, quality int, toxic int").write.parquet(
+        str(tmp_path / "labels.parquet"))
+    extra = ["grade", "kept", "mix", "doc", "key", "number", "found", "start", "id", "expected_severity", "root", "text_key"]
+    for name, table in {"full": rows, "empty": []}.items():
+        docs = documents(table).selectExpr("*", *[f"'{c}' as {c}" for c in extra])
+        sizes = []
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            columns = docs.columns
+            docs = stage(spark, docs, str(tmp_path)).checkpoint()
+            assert docs.columns == columns
+            assert all(r[c] == c for r in docs.collect() for c in extra)
+            sizes.append(docs.count())
+        packed = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count()
+        assert sizes[:3] == ([9, 7, 7] if name == "full" else [0, 0, 0]) and packed >= sizes[3]

@@ -41,3 +41,11 @@ def test_odd_rows_and_empty_tables(documents):
     assert severity(documents([]), model).collect() == []
     assert fit_severity(graded.limit(0)).severity(set()) == pytest.approx(0)
     assert SeverityModel({}, [50.0]).severity(set()) < 0.5
+
+
+def test_repeated_documents_and_labels_do_not_grow_the_sample(spark, documents):
+    labels = spark.createDataFrame([(1, 0), (1, 1), (2, 0), (3, 1), (None, 1), (4, None)], "doc_id long, toxic int")
+    docs = documents([(1, "b"), (1, "a")] * 50 + [(2, None), (3, "c"), (4, "d")]).selectExpr("*", "'x' as grade")
+    got = sorted(map(tuple, labelled_sample(docs, labels, F.col("toxic")).collect()))
+    assert got == [(1, 1, "a"), (2, 0, None), (3, 1, "c")]
+    assert labelled_sample(docs, labels, F.col("toxic"), max_rows=2).count() == 2
