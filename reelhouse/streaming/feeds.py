@@ -149,22 +149,27 @@ def file_status_stream(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 # Probe stream
 
 
-def probe_ingest_stream(spark: SparkSession, paths: StreamPaths) -> tuple[DataFrame, DataFrame]:
+def probe_ingest_stream(spark: SparkSession, paths: StreamPaths,
+                        files_per_batch: int = 1) -> tuple[DataFrame, DataFrame]:
     """Append tracks of valid probes exactly once per probe and quarantine
     the rest. Returns (tracks, quarantine) as read back from the sinks;
     ``is_latest`` marks quarantined probes that are their path's latest."""
-    probes = (read_landing(spark, "probes", paths.landing)
+    probes = (read_landing(spark, "probes", paths.landing, files_per_batch)
               .withWatermark("probed_at", DEDUP_DELAY)
               .dropDuplicates(["probe_id", "probed_at"]))
     tracks_dir, bad_dir, newest_dir = (f"{paths.output}/{name}" for name in ("tracks", "quarantine", "newest"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        PR.ingest_probes(batch).write.mode("overwrite").parquet(_batch_dir(tracks_dir, batch_id))
-        (PR.with_streams(batch).where(F.col("reason").isNotNull())
-         .select("probe_id", "path", "probed_at", "reason")
-         .write.mode("overwrite").parquet(_batch_dir(bad_dir, batch_id)))
-        (batch.groupBy("path").agg(F.max(F.struct("probed_at", "probe_id")).alias("newest"))
-         .write.mode("overwrite").parquet(_batch_dir(newest_dir, batch_id)))
+        # Kept, as each of the three sinks would else read and parse the batch anew.
+        rows = PR.parsed_rows(batch).persist()
+        try:
+            PR.track_rows(rows).write.mode("overwrite").parquet(_batch_dir(tracks_dir, batch_id))
+            (rows.where(F.col("reason").isNotNull()).select("probe_id", "path", "probed_at", "reason")
+             .write.mode("overwrite").parquet(_batch_dir(bad_dir, batch_id)))
+            (rows.groupBy("path").agg(F.max(F.struct("probed_at", "probe_id")).alias("newest"))
+             .write.mode("overwrite").parquet(_batch_dir(newest_dir, batch_id)))
+        finally:
+            rows.unpersist()
 
     run_available(probes.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write))
     tracks = spark.read.option("basePath", tracks_dir).parquet(tracks_dir).drop("batch")
