@@ -119,7 +119,7 @@ def latest_per_key(spark: SparkSession, base: str, keys) -> DataFrame:
     return log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "batch")
 
 
-def file_status_stream(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+def file_status_stream(spark: SparkSession, paths: StreamPaths, files_per_batch: int = 1) -> DataFrame:
     """Keep the per-run, per-file status table current as reports arrive.
 
     A streaming aggregation by (run_id, path) keeps each file run's reports
@@ -130,7 +130,7 @@ def file_status_stream(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     proportion to the file runs it touched. Reports may arrive in any order
     and however late: a copy equals the report that the state already holds.
     """
-    results = read_landing(spark, "job_results", paths.landing)
+    results = read_landing(spark, "job_results", paths.landing, files_per_batch)
     step = F.struct("result_id", "stage", "codec_type", "attempt", "status", "error",
                     "started_at", "ended_at")
     runs = results.groupBy("run_id", "path").agg(F.collect_set(step).alias("steps"))
