@@ -91,10 +91,10 @@ def run_status_stream(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return latest_per_key(spark, paths.output, ["run_id", "stage"])
 
 
-def hourly_stage_stream(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+def hourly_stage_stream(spark: SparkSession, paths: StreamPaths, files_per_batch: int = 1) -> DataFrame:
     """Steps finished per stage in one-hour event-time windows (ended_at),
     with reports up to six days late still counted in their window."""
-    results = (read_landing(spark, "job_results", paths.landing)
+    results = (read_landing(spark, "job_results", paths.landing, files_per_batch)
                .where(F.col("ended_at").isNotNull())
                .withWatermark("ended_at", LATE_DELAY)
                .dropDuplicates(["result_id", "ended_at"]))
