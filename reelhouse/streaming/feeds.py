@@ -66,7 +66,7 @@ def _batch_dir(base: str, batch_id: int) -> str:
 # Result log streams
 
 
-def run_status_stream(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+def run_status_stream(spark: SparkSession, paths: StreamPaths, files_per_batch: int = 1) -> DataFrame:
     """Per run and stage: ok, error and lost step counts, late reports
     included and repeated deliveries counted once.
 
@@ -74,7 +74,7 @@ def run_status_stream(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     so its state is bounded; the counts are a stateful aggregation whose
     changed rows each batch writes, the latest per key being current.
     """
-    results = (read_landing(spark, "job_results", paths.landing)
+    results = (read_landing(spark, "job_results", paths.landing, files_per_batch)
                .withWatermark("logged_at", DEDUP_DELAY)
                .dropDuplicates(["result_id", "logged_at"]))
     counts = (results.groupBy("run_id", "stage")
