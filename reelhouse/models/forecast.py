@@ -22,6 +22,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.session import stored
+
 # Share of files held out for evaluation, by path hash.
 HOLDOUT_PERCENT = 20
 HASHED_FEATURES = 1024
@@ -153,11 +155,14 @@ def risk_examples(statuses: DataFrame, files: DataFrame, tracks: DataFrame) -> D
 def failure_risks(pending: DataFrame, statuses: DataFrame, files: DataFrame, tracks: DataFrame) -> DataFrame:
     """The chance that the next run of each pending file fails, riskiest files
     being the ones to run apart: path, library_id, policy_id, past_runs,
-    past_failures and ``risk``."""
-    model = fit_failure_risk(risk_examples(statuses, files, tracks))
+    past_failures and ``risk``. Traits and outcomes are stored, as both the fit
+    and the prediction read them."""
+    statuses = stored(statuses.select("run_id", "path", "ok"), "outcomes")
+    traits = stored(file_traits(files, tracks), "traits")
+    model = fit_failure_risk(past_outcomes(statuses).join(traits, "path"))
     history = statuses.groupBy("path").agg(F.count("*").cast("double").alias("past_runs"),
                                            F.count_if(~F.col("ok")).cast("double").alias("past_failures"))
-    rows = (file_traits(files.join(pending.select("path"), "path", "left_semi"), tracks)
+    rows = (traits.join(pending.select("path"), "path", "left_semi")
             .join(history, "path", "left").fillna(0.0, ["past_runs", "past_failures"]))
     return model.transform(rows).select("path", "library_id", "policy_id", "past_runs", "past_failures",
                                         vector_to_array("probability")[1].alias("risk"))

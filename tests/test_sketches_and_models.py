@@ -127,3 +127,24 @@ def test_ingest_probes_brute_force(spark, sf):
     got = {(r["probe_id"], r["track_pos"], r["stream_index"], r["codec_type"], r["n_tracks"])
            for r in api.ingest_probes(spark, sf).collect()}
     assert got == want
+
+
+def test_failure_risks_read_the_tracks_once(spark):
+    # Files, tracks and outcomes are made up for this test.
+    from reelhouse.models import forecast
+
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(kind):
+        read.add(1)
+        return kind
+
+    files = spark.range(40).select(F.concat(F.lit("/m/"), "id").alias("path"), F.lit(1).alias("library_id"),
+                                   F.lit(1).alias("policy_id"), (F.col("id") * 1000).alias("size_bytes"))
+    tracks = files.select("path", F.lit(0).alias("track_pos"), seen.asNondeterministic()(F.lit("video")).alias("codec_type"),
+                          F.create_map(F.lit("codec_name"), F.lit("h264")).alias("attrs"))
+    statuses = files.select(F.lit("r1").alias("run_id"), "path", (F.col("size_bytes") % 3000 == 0).alias("ok"))
+    risks = forecast.failure_risks(files.limit(10), statuses, files, tracks).collect()
+    assert len(risks) == 10 and all(0 < r["risk"] < 1 for r in risks)
+    assert read.value == 40
