@@ -6,6 +6,7 @@ from __future__ import annotations
 import json
 import os
 import sys
+import time
 
 import pytest
 from pyspark import cloudpickle
@@ -231,3 +232,11 @@ def test_missing_root_fails_the_scan(spark, tmp_path):
     libraries = spark.createDataFrame([(1, str(tmp_path / "unmounted"))], "library_id int, root string")
     with pytest.raises(Exception, match="No such file"):
         M.walk_library_roots(spark, libraries, 1, str(tmp_path / "walk"), partitions=1)
+
+
+def test_noting_the_time_costs_little():
+    """Each step notes two times, so for small files this must not outweigh the step."""
+    began = time.process_time()
+    times = [M._now() for _ in range(20_000)]
+    assert time.process_time() - began < 1
+    assert times == sorted(times) and times[0].utcoffset().total_seconds() == 0
