@@ -36,6 +36,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.llm.tokens import release_token_ids
 from reelhouse.session import small_side, stored
 
 BANDS, ROWS = 42, 6
@@ -59,7 +60,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 class WordHashes(dict):
     """64-bit hashes of words, remembered while there are not too many."""
 
-    LIMIT = 300_000
+    LIMIT = 50_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.LIMIT:
@@ -123,17 +124,19 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
     set; null without words), ``bands`` and ``signs``."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_token_ids()
         known, order, none = WordHashes(), fill_order(BINS), (np.empty(0, np.uint64),) * 2
         for batch in batches:
-            sizes, nodes, bands = [], [], []
-            for text in batch.column(2):
-                hashes = shingle_set(text.as_py(), words, known)
-                sizes.append(len(hashes))
-                nodes.append(xxhash.xxh3_128_digest(hashes.tobytes()) if len(hashes) else None)
-                bands.append(bands_of(hashes, order) if len(hashes) else none)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), *map(lists, zip(*bands))],
-                names=["_id", "text_key", "n_shingles", "node", "bands", "signs"])
+            for start in range(0, batch.num_rows, 500):
+                part, sizes, nodes, bands = batch.slice(start, 500), [], [], []
+                for text in part.column(2):
+                    hashes = shingle_set(text.as_py(), words, known)
+                    sizes.append(len(hashes))
+                    nodes.append(xxhash.xxh3_128_digest(hashes.tobytes()) if len(hashes) else None)
+                    bands.append(bands_of(hashes, order) if len(hashes) else none)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), part.column(1), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), *map(lists, zip(*bands))],
+                    names=["_id", "text_key", "n_shingles", "node", "bands", "signs"])
 
     return docs.select("_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
         sketch, "_id long, text_key long, n_shingles long, node binary, bands array<long>, signs array<long>")
@@ -144,6 +147,7 @@ def full_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     document of each (``node``, ``_id``)."""
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_token_ids()
         known = WordHashes()
         for batch in batches:
             for start in range(0, batch.num_rows, 500):

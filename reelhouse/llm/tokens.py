@@ -155,6 +155,13 @@ def worker_token_ids(path: str, end_id: int) -> TokenIds:
     return kept["encoder"]
 
 
+def release_token_ids() -> None:
+    """Forget this Python worker's encoder and its words. Spark hands workers on
+    from job to job, so other work that needs much memory calls this first."""
+    if "_kept_token_ids" in sys.modules:
+        sys.modules["_kept_token_ids"].__dict__.clear()
+
+
 def portions(texts, most_chars: int = 2_000_000):
     """Consecutive (first row, texts) portions with a bounded total length,
     but for a single longer text."""

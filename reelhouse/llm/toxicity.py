@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.llm.tokens import release_token_ids
 from reelhouse.session import stored
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -40,6 +41,7 @@ def feature_rows(texts: DataFrame, keep: set[str] | None = None) -> DataFrame:
     """``id``, ``grade`` and the distinct ``features`` of each text (only
     those in ``keep``, if given)."""
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_token_ids()
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
@@ -142,6 +144,7 @@ def severity(docs: DataFrame, model: SeverityModel, text_col: str = "text") -> D
     def score(texts):
         import pandas as pd
 
+        release_token_ids()
         known: dict[str, list[str]] = {}
 
         def of(text: str | None) -> float:
