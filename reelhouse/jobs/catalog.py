@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from reelhouse.plans import catalog as C
 from reelhouse.session import stored, work_path
@@ -16,6 +17,8 @@ def scan_ids(listing: DataFrame) -> list:
 
 # The catalog lies in so many parts, told apart by the files' folders.
 BUCKETS = 256
+# Where each bucket of a version lies.
+PARTS = "bucket int, part string"
 
 
 def bucket_of(path) -> Column:
@@ -25,7 +28,7 @@ def bucket_of(path) -> Column:
 
 def read_catalog(spark: SparkSession, version: str) -> DataFrame:
     """All rows of one version of the catalog."""
-    parts = [r["part"] for r in spark.read.parquet(f"{version}/parts").select("part").distinct().collect()]
+    parts = [r["part"] for r in spark.read.schema(PARTS).parquet(f"{version}/parts").select("part").distinct().collect()]
     return spark.read.parquet(*parts).select(*C.CATALOG_COLUMNS)
 
 
@@ -39,18 +42,23 @@ def apply_scan(spark: SparkSession, version: str | None, listing: DataFrame,
     folders of older versions, so these have to stay. Nothing written before is
     changed, so a scan that was cut off can simply be applied again.
     """
-    batch = stored(C.scan_batch(listing.where(F.col("scan_id") == F.lit(scan_id)), libraries)
-                   .withColumn("bucket", bucket_of("path")), "scan-batch")
-    touched = {r["bucket"] for r in batch.select("bucket").distinct().collect()}
-    old = [] if version is None else spark.read.parquet(f"{version}/parts").collect()
+    # Kept on disk, as each use would else read and sort the scan anew.
+    paths = C.scan_paths(listing.where(F.col("scan_id") == F.lit(scan_id))).persist(StorageLevel.DISK_ONLY)
+    try:
+        batch = stored(C.scan_batch(paths, libraries), "scan-batch")
+        touched = {r["bucket"] for r in paths.select(bucket_of("path").alias("bucket")).distinct().collect()}
+    finally:
+        paths.unpersist()
+    old = [] if version is None else spark.read.schema(PARTS).parquet(f"{version}/parts").collect()
     replaced = [r["part"] for r in old if r["bucket"] in touched]
-    current = spark.read.parquet(*replaced).select(*C.CATALOG_COLUMNS) if replaced else None
-    (C.upsert_catalog(current, batch.drop("bucket")).withColumn("bucket", bucket_of("path"))
-     .repartition("bucket", F.pmod(F.xxhash64("path"), F.lit(8)))
+    current = spark.read.schema(batch.schema).parquet(*replaced) if replaced else None
+    # A bucket becomes one file, or several of even size if it is large.
+    (C.upsert_catalog(current, batch).withColumn("bucket", bucket_of("path"))
+     .hint("rebalance", "bucket")
      .write.mode("overwrite").partitionBy("bucket").parquet(f"{out_dir}/rows"))
     parts = [(r["bucket"], r["part"]) for r in old if r["bucket"] not in touched]
     parts += [(b, f"{out_dir}/rows/bucket={b}") for b in sorted(touched)]
-    spark.createDataFrame(parts, "bucket int, part string").coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/parts")
+    spark.createDataFrame(parts, PARTS).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/parts")
     return out_dir
 
 

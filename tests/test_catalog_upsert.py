@@ -27,3 +27,26 @@ def test_small_scan_rewrites_a_small_part(spark, scratch):
         assert len(got) == 901 and got["/lib/f7/0.avi"] == (1, 2, 2, 2) and got["/lib/f7/new.avi"] == (2, 2, 5, 1)
         assert got["/lib/f7/1.avi"] == (1, 1, 1, 1) == got["/lib/f8/0.avi"]
         second = J.apply_scan(spark, second, listing, libraries, 2, f"{scratch}/v3")
+
+
+def test_a_scan_is_read_once(spark, scratch):
+    """Also with rows that repeat, lack a library or a size, or lie below no root."""
+    rows = [(1, ts(1), 1, "/lib/a.avi", "file", 1, ts()), (1, ts(1), 1, "/lib/a.avi", "file", 1, ts()),
+            (1, ts(1), None, "/lib/b/b.avi", "file", None, ts()), (1, ts(1), None, "/other/c.avi", "file", 3, ts()),
+            (1, ts(1), 1, "/lib/b", "dir", None, ts())]
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    schema = ("scan_id long, scanned_at timestamp, library_id int, path string, "
+              "entry_type string, size_bytes long, mtime timestamp")
+    listing = spark.createDataFrame(rows, schema).mapInPandas(counted, schema)
+    libraries = spark.createDataFrame([(1, "films", "/lib", 1, True), (2, "b", "/lib//b/", 1, True)],
+                                      "library_id int, name string, root string, policy_id int, enabled boolean")
+    version = J.apply_scan(spark, None, listing, libraries, 1, f"{scratch}/v1")
+    assert seen.value == len(rows)
+    assert {(r["path"], r["library_id"], r["size_bytes"], len(r["versions"])) for r in J.read_catalog(spark, version).collect()} \
+        == {("/lib/a.avi", 1, 1, 1), ("/lib/b/b.avi", 2, None, 1), ("/other/c.avi", None, 3, 1)}
