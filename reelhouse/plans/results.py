stream_file_status_upsert: shuffle changed file runs once per micro-batch

Symptom: Each micro-batch shuffled the reports of the file runs it changed three times to derive their status.
Evidence: Removing copies grouped by result, picking the last attempt by step, and the status by run and file; each had a shuffle of its own.
Fix: The changed file runs are dealt out by run and file once, before their reports are unpacked, and copies are told apart within a file run. All three steps then work in place.
Effect: at 1 GB of input CPU 1266 -> 880 s, shuffle 2.77 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 2146 -> 1457 s, shuffle 13.83 -> 7.48 GB, spill 0.00 -> 0.00 GB, read 6.27 -> 6.27 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 1383 -> 889 s, shuffle 2.77 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -34,16 +34,19 @@ def seconds_between(start, end) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(1_000_000.0)
 
 
-def dedup_results(results: DataFrame) -> DataFrame:
-    """One row per result_id (copies of a report are identical)."""
-    return results.dropDuplicates(["result_id"])
+def dedup_results(results: DataFrame, keys=("result_id",)) -> DataFrame:
+    """One row per result_id (copies of a report are identical).
 
+    Reports that lie together by other columns, as by run and file, need no
+    shuffle if ``keys`` names these columns too."""
+    return results.dropDuplicates([*keys])
 
-def kept_steps(results: DataFrame) -> DataFrame:
+
+def kept_steps(results: DataFrame, keys=("result_id",)) -> DataFrame:
     """Per (run, file, stage, track type) the report of the highest attempt."""
     w = Window.partitionBy("run_id", "path", "stage", "codec_type").orderBy(
         F.col("attempt").desc(), F.col("result_id").desc())
-    return (dedup_results(results).withColumn("_rn", F.row_number().over(w))
+    return (dedup_results(results, keys).withColumn("_rn", F.row_number().over(w))
             .where("_rn = 1").drop("_rn"))
 
 
@@ -58,9 +61,11 @@ def _first_failure() -> Column:
                     F.col("codec_type").isNull().alias("n"), F.col("codec_type").alias("c"))
 
 
-def file_status(results: DataFrame) -> DataFrame:
-    """Per run and file: ok, the failed stage and the first error."""
-    steps = kept_steps(results)
+def file_status(results: DataFrame, keys=("result_id",)) -> DataFrame:
+    """Per run and file: ok, the failed stage and the first error.
+
+    ``keys`` tell reports apart, see ``dedup_results``."""
+    steps = kept_steps(results, keys)
     fail_key = F.when(_failing(F.col("status")), _first_failure())
     failed = F.min_by(F.struct("stage", "status", "error"), fail_key)
     agg = (steps.groupBy("run_id", "path")

@@ -136,8 +136,10 @@ def file_status_stream(spark: SparkSession, paths: StreamPaths, files_per_batch:
     runs = results.groupBy("run_id", "path").agg(F.collect_set(step).alias("steps"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        steps = batch.select("run_id", "path", F.explode("steps").alias("s")).select("run_id", "path", "s.*")
-        (R.file_status(steps).drop("_start", "_end")
+        # Dealt out by run and file once, which serves every step of the status.
+        steps = (batch.repartition("run_id", "path")
+                 .select("run_id", "path", F.explode("steps").alias("s")).select("run_id", "path", "s.*"))
+        (R.file_status(steps, ("run_id", "path", "result_id")).drop("_start", "_end")
          .write.mode("overwrite").parquet(_batch_dir(paths.output, batch_id)))
 
     run_available(runs.writeStream.outputMode("update")
